@@ -11,8 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.plans import pairs, sector_report, ticker_summary as ts
-from bourse.sources.tables import read_listings, read_quotes
+from bourse.plans import pairs, profile, quality, sector_report, ticker_summary as ts
+from bourse.sources import listing_text, price_text
+from bourse.sources.tables import (
+    read_listing_lines,
+    read_listings,
+    read_price_lines,
+    read_quotes,
+    read_table,
+    read_timings,
+)
 
 
 # Job 1 ---------------------------------------------------------------------
@@ -107,3 +115,74 @@ def similar_pairs_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_pairs_by_year(spark: SparkSession, root: str) -> DataFrame:
     return pairs.similar_pairs_by_year(read_quotes(spark, root))
+
+
+# Data quality ----------------------------------------------------------------
+
+def dedup_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedup_quotes(read_quotes(spark, root))
+
+
+def quote_validation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quote_validation(read_quotes(spark, root))
+
+
+def orphan_tickers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_tickers(read_quotes(spark, root), read_listings(spark, root))
+
+
+def late_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_quotes(read_quotes(spark, root))
+
+
+# Profiles, subsets and reshaping ---------------------------------------------
+
+def _price_and_listing(spark: SparkSession, root: str) -> dict:
+    return {"quotes": read_quotes(spark, root), "listings": read_listings(spark, root)}
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.null_counts(_price_and_listing(spark, root))
+
+
+def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.distinct_counts(_price_and_listing(spark, root))
+
+
+def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    return profile.duplicate_count(_price_and_listing(spark, root))
+
+
+def table_shape(spark: SparkSession, root: str) -> DataFrame:
+    names = ["quotes", "listings", "price_lines", "listing_lines", "timings"]
+    return profile.table_shape({n: read_table(spark, root, n) for n in names})
+
+
+def head_rows(spark: SparkSession, root: str) -> DataFrame:
+    return profile.head_rows(read_quotes(spark, root))
+
+
+def resample_rows(spark: SparkSession, root: str) -> DataFrame:
+    return profile.resample_rows(read_quotes(spark, root))
+
+
+def timings_long(spark: SparkSession, root: str) -> DataFrame:
+    return profile.timings_long(read_timings(spark, root))
+
+
+# Raw CSV exports -------------------------------------------------------------
+
+def read_prices_csv(spark: SparkSession, root: str) -> DataFrame:
+    return price_text.price_lines_to_rows(read_price_lines(spark, root))
+
+
+def malformed_price_lines(spark: SparkSession, root: str) -> DataFrame:
+    return price_text.malformed_price_lines(read_price_lines(spark, root))
+
+
+def read_listings_csv(spark: SparkSession, root: str) -> DataFrame:
+    return listing_text.listing_lines_to_rows(read_listing_lines(spark, root))
+
+
+def malformed_listing_lines(spark: SparkSession, root: str) -> DataFrame:
+    return listing_text.malformed_listing_lines(read_listing_lines(spark, root))

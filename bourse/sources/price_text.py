@@ -86,3 +86,39 @@ def read_price_files(spark: SparkSession, path: str, numeric: str = "double") ->
             .csv(path))
     raw = {c: F.coalesce(F.col(c), F.lit("")) for c in PRICE_COLUMNS}
     return text.select(*type_price_fields(raw, numeric))
+
+
+# Reference SQL (DuckDB dialect) for the parsing rules, over a view ``price_lines``.
+_PRICE_DATA_LINES_SQL = r"""
+  SELECT line_id, file, line, string_split(t, ',') AS f FROM (
+    SELECT line_id, file, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM price_lines
+    WHERE line_id NOT IN (SELECT min(line_id) FROM price_lines GROUP BY file))
+  WHERE t <> ''"""
+
+
+def _price_sql(i: int) -> str:
+    return (rf"CASE WHEN regexp_full_match(f[{i}], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            rf"AND isfinite(TRY_CAST(f[{i}] AS DOUBLE)) THEN TRY_CAST(f[{i}] AS DOUBLE) END")
+
+
+_TYPED_SQL = ",\n  ".join(
+    ["nullif(f[1], '') AS ticker"]
+    + [f"{_price_sql(i)} AS {name}" for i, name in enumerate(PRICE_FIELDS, start=2)]
+    + [r"CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+(\.0*)?') "
+       r"THEN TRY_CAST(regexp_replace(f[7], '\.0*$', '') AS BIGINT) END AS volume",
+       r"CASE WHEN regexp_full_match(f[8], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+       r"THEN CAST(try_strptime(f[8], '%Y-%m-%d') AS DATE) END AS date"])
+
+READ_PRICES_CSV_SQL = f"SELECT\n  {_TYPED_SQL}\nFROM ({_PRICE_DATA_LINES_SQL})"
+
+MALFORMED_PRICE_LINES_SQL = f"""
+SELECT line_id, file, line, list_filter([
+    CASE WHEN ticker IS NULL THEN 'ticker' END, CASE WHEN open IS NULL THEN 'open' END,
+    CASE WHEN close IS NULL THEN 'close' END, CASE WHEN adj_close IS NULL THEN 'adj_close' END,
+    CASE WHEN low IS NULL THEN 'low' END, CASE WHEN high IS NULL THEN 'high' END,
+    CASE WHEN volume IS NULL THEN 'volume' END, CASE WHEN date IS NULL THEN 'date' END], lambda x: x IS NOT NULL)
+    AS bad_fields
+FROM (SELECT line_id, file, line, {_TYPED_SQL} FROM ({_PRICE_DATA_LINES_SQL}))
+WHERE ticker IS NULL OR open IS NULL OR close IS NULL OR adj_close IS NULL OR low IS NULL OR high IS NULL
+   OR volume IS NULL OR date IS NULL
+"""
