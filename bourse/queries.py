@@ -10,16 +10,22 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bourse.plans import pairs, profile, quality, sector_report, ticker_summary as ts
-from bourse.sources import listing_text, price_text
+import uuid
+
+from bourse.plans import incremental, jobs, pairs, profile, quality, sector_report, ticker_summary as ts
+from bourse.session import run_dir
+from bourse.sources import files, listing_text, price_text
 from bourse.sources.tables import (
     read_listing_lines,
+    LISTINGS_SCHEMA,
     read_listings,
     read_price_lines,
     read_quotes,
     read_table,
     read_timings,
+    register_tables,
 )
 
 
@@ -186,3 +192,71 @@ def read_listings_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_listing_lines(spark: SparkSession, root: str) -> DataFrame:
     return listing_text.malformed_listing_lines(read_listing_lines(spark, root))
+
+
+# Files and tables --------------------------------------------------------------
+
+def report_tsv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The sector report written as headerless tab-separated text and read back."""
+    path = run_dir(spark, "sector_report_tsv")
+    files.write_tsv(sector_year_report(spark, root), path)
+    return jobs.read_sector_report(spark, path)
+
+
+def keyed_text_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ticker summary written as one nested key-value line per ticker, read back."""
+    path = run_dir(spark, "ticker_summary_text")
+    summary = ts.ticker_summary(read_quotes(spark, root), ordered=False)
+    files.write_keyed_text(summary, path, ["ticker"], order=[F.desc("last_date"), F.asc("ticker")])
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def listings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Listings written as CSV with a header and read back quote-aware."""
+    path = run_dir(spark, "listings_csv")
+    files.write_csv(read_listings(spark, root), path)
+    return files.read_csv(spark, path, LISTINGS_SCHEMA)
+
+
+def _unique(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def ticker_summary_table_job(spark: SparkSession, root: str) -> DataFrame:
+    register_tables(spark, root, ["quotes"])
+    return jobs.ticker_summary_table_job(spark, "quotes", _unique("ticker_summary_result"))
+
+
+def sector_report_table_job(spark: SparkSession, root: str) -> DataFrame:
+    register_tables(spark, root, ["quotes", "listings"])
+    return jobs.sector_report_table_job(spark, "quotes", "listings", _unique("sector_report_result"))
+
+
+def similar_pairs_table_job(spark: SparkSession, root: str) -> DataFrame:
+    register_tables(spark, root, ["quotes"])
+    return jobs.similar_pairs_table_job(spark, "quotes", _unique("similar_pairs_result"))
+
+
+def resample_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    path = run_dir(spark, "resamples")
+    jobs.resample_sizes_job(read_quotes(spark, root), path)
+    return jobs.read_resamples(spark, path)
+
+
+def data_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.data_profile_job(read_quotes(spark, root), read_listings(spark, root), run_dir(spark, "profile"))
+
+
+def timings_long_job(spark: SparkSession, root: str) -> DataFrame:
+    path = run_dir(spark, "timings_long")
+    jobs.timings_long_job(read_timings(spark, root), path)
+    return files.read_csv(spark, path, jobs.TIMINGS_LONG_SCHEMA)
+
+
+# Rows received before this instant form the stored summary; later rows are the new batch.
+INCREMENTAL_CUTOFF = "2016-01-01 00:00:00"
+
+
+def ticker_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.ticker_summary_incremental(spark, read_quotes(spark, root), _unique("ticker_summary_state"),
+                                                  INCREMENTAL_CUTOFF)

@@ -62,16 +62,26 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .csv(path))
 
 
+# Stand-in the reader gives a quoted empty field, so empty text and NULL stay apart.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with a fixed schema, quote-aware."""
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("quote", '"').option("escape", '"')
-            .option("multiLine", True)
-            .option("nullValue", "")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .csv(path))
+    """Read CSV written by :func:`write_csv` back with a fixed schema, quote-aware.
+
+    An unquoted empty field is NULL and a quoted empty field ``""`` is empty text.
+    """
+    df = (spark.read.schema(schema)
+          .option("header", True)
+          .option("quote", '"').option("escape", '"')
+          .option("multiLine", True)
+          .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+          .option("dateFormat", "yyyy-MM-dd")
+          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+          .csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -30,11 +30,28 @@ def malformed_listing_lines(lines: DataFrame, expected_fields: int = 5) -> DataF
             .select("line_id", "file", "line", "field_count"))
 
 
-def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read quoted CSV listing export files, skipping each file's header."""
-    return (spark.read.schema(LISTINGS_SCHEMA)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+def read_listing_files(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+    """Read quoted CSV listing export files, skipping each file's header.
+
+    ``with_position`` adds ``_pos``, a struct that orders lines as they stand in
+    the export (file name, split offset, then reading order within the split).
+    """
+    df = (spark.read.schema(LISTINGS_SCHEMA)
+          .option("header", True)
+          .option("quote", '"')
+          .option("escape", '"')
+          .option("mode", "PERMISSIVE")
+          .option("recursiveFileLookup", True)
+          .csv(path))
+    if with_position:
+        df = df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"),
+                                            F.col("_metadata.file_block_start").alias("block"),
+                                            F.monotonically_increasing_id().alias("row")))
+    return df
+
+
+def last_listing_per_ticker(listings: DataFrame, position: str = "_pos") -> DataFrame:
+    """One listing per ticker: the one standing last in the export."""
+    best = F.max_by(F.struct(*[F.col(c) for c in LISTING_COLUMNS[1:]]), F.col(position))
+    return listings.groupBy("ticker").agg(best.alias("_l")).select(
+        "ticker", *[F.col(f"_l.{c}").alias(c) for c in LISTING_COLUMNS[1:]])

@@ -83,6 +83,7 @@ def read_price_files(spark: SparkSession, path: str, numeric: str = "double") ->
             .option("ignoreTrailingWhiteSpace", True)
             .option("nullValue", "\u0000")
             .option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", True)
             .csv(path))
     raw = {c: F.coalesce(F.col(c), F.lit("")) for c in PRICE_COLUMNS}
     return text.select(*type_price_fields(raw, numeric))
