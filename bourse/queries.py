@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from bourse.plans import incremental, jobs, pairs, profile, quality, sector_report, ticker_summary as ts
+from bourse.plans import analytics, incremental, jobs, pairs, profile, quality, sector_report, ticker_summary as ts
 from bourse.session import run_dir
+from bourse.streaming import reports as streams
+from bourse.streaming.feed import quote_stream
 from bourse.sources import files, listing_text, price_text
 from bourse.sources.tables import (
     read_listing_lines,
@@ -260,3 +262,56 @@ INCREMENTAL_CUTOFF = "2016-01-01 00:00:00"
 def ticker_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
     return incremental.ticker_summary_incremental(spark, read_quotes(spark, root), _unique("ticker_summary_state"),
                                                   INCREMENTAL_CUTOFF)
+
+
+# Streams over the price feed -------------------------------------------------
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return quote_stream(spark, f"{root.rstrip('/')}/quotes.parquet")
+
+
+def ticker_summary_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.ticker_summary_stream(spark, _feed(spark, root), run_dir(spark, "ticker_summary_stream"))
+
+
+def sector_report_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.sector_report_stream(spark, _feed(spark, root), read_listings(spark, root),
+                                        run_dir(spark, "sector_report_stream"))
+
+
+def quotes_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.quotes_upsert_stream(spark, _feed(spark, root), run_dir(spark, "quotes_upsert_stream"))
+
+
+def daily_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.daily_volume_stream(spark, _feed(spark, root), run_dir(spark, "daily_volume_stream"))
+
+
+def arrival_lag_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.arrival_lag_stream(spark, _feed(spark, root), run_dir(spark, "arrival_lag_stream"))
+
+
+# Analytics -------------------------------------------------------------------
+
+def approx_tickers_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_tickers_per_year(read_quotes(spark, root))
+
+
+def approx_change_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_change_quantiles(pairs.monthly_change(read_quotes(spark, root)), read_listings(spark, root))
+
+
+def approx_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return pairs.similar_pairs_with_gap(pairs.monthly_change(read_quotes(spark, root)))
+
+
+def pair_components(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.pair_components(similar_pairs(spark, root))
+
+
+def profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.profile_clusters(pairs.monthly_change(read_quotes(spark, root)))
+
+
+def sector_imputation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sector_imputation(read_quotes(spark, root), read_listings(spark, root))
