@@ -5,19 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.session import checkpoint_root
+
 # Largest number of rows a lookup side may have to be broadcast.  The sides this
 # package broadcasts are narrow projections (a ticker and a sector, a file name
 # and a line id), so this bounds the broadcast to a few tens of MB.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      materialize: bool = False) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count is an exact check of the side's size at run time; beyond the bound
     the join falls back to a shuffle join that adaptive execution can still
-    re-plan.
+    re-plan.  ``materialize`` first writes the side to the shared checkpoint
+    folder, so an aggregated side is computed once for both the check and the
+    join instead of twice.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint()
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.joins import bounded_broadcast
 
 
 def head_rows(df: DataFrame, n: int, order: list) -> DataFrame:
@@ -48,7 +47,8 @@ def index_rows(df: DataFrame, buckets: int = 1024, chunk: int = 65536) -> DataFr
     offsets = per_bucket.withColumn(
         "_off", F.coalesce(F.sum("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0))).select("_b", "_off")
-    placed = distinct.join(bounded_broadcast(offsets, buckets), "_b") \
+    # One row per bucket: the broadcast is bounded by ``buckets`` by construction.
+    placed = distinct.join(F.broadcast(offsets), "_b") \
                      .withColumn("_start", F.col("_off") + F.col("_start_b"))
     # Large copy groups are split into chunks before expanding, so no task expands a hot row alone.
     chunks = placed.withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk))))

@@ -60,7 +60,7 @@ def boundary_quotes(quotes: DataFrame) -> DataFrame:
                       for s, c in (("first", "first_date"), ("last", "last_date"))])
     keys = bounds.select("ticker", F.explode(sides).alias("_s")) \
                  .select("ticker", F.col("_s.bound").alias("date"), F.col("_s.side").alias("side"))
-    joined = rows.join(bounded_broadcast(keys), ["ticker", "date"])
+    joined = rows.join(bounded_broadcast(keys, materialize=True), ["ticker", "date"])
     return joined.select(*quotes.columns, "side")
 
 

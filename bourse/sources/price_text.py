@@ -32,7 +32,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     the header are ordinary data lines.  Adds ``text``, the trimmed line.
     """
     headers = lines.groupBy("file").agg(F.min("line_id").alias("line_id")).select("line_id")
-    body = lines.join(bounded_broadcast(headers), "line_id", "left_anti")
+    body = lines.join(bounded_broadcast(headers, materialize=True), "line_id", "left_anti")
     return body.withColumn("text", trim_line("line")).where(F.col("text") != "")
 
 
