@@ -39,23 +39,26 @@ def summary_from_state(state: DataFrame) -> DataFrame:
                         "min_price", "max_price")
 
 
-def _publish(spark: SparkSession, name: str, state: DataFrame) -> None:
+def _publish(spark: SparkSession, name: str, state: DataFrame) -> str:
+    """Write ``state`` as a new version table, then repoint the view ``name`` at it in one step."""
     version = f"{name}_v{time.time_ns()}"
     state.write.mode("error").format("parquet").saveAsTable(version)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    return version
 
 
-def create_state(spark: SparkSession, name: str, prices: DataFrame) -> DataFrame:
-    """Store the state of ``prices`` under the view ``name``."""
-    _publish(spark, name, batch_state(prices))
-    return spark.table(name)
+def create_state(spark: SparkSession, name: str, prices: DataFrame) -> str:
+    """Store the state of ``prices`` under the view ``name``; returns the version table written."""
+    return _publish(spark, name, batch_state(prices))
 
 
-def merge_batch(spark: SparkSession, name: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of new price rows into the stored state ``name``; an empty batch changes nothing."""
+def merge_batch(spark: SparkSession, name: str, batch: DataFrame) -> str:
+    """Merge a batch of new price rows into the stored state ``name``; an empty batch changes nothing.
+
+    Returns the new version table; the previous one is left in place for readers.
+    """
     merged = merge_states(spark.table(name), batch_state(batch))
-    _publish(spark, name, merged)
-    return spark.table(name)
+    return _publish(spark, name, merged)
 
 
 def stored_summary(spark: SparkSession, name: str) -> DataFrame:
@@ -65,6 +68,8 @@ def stored_summary(spark: SparkSession, name: str) -> DataFrame:
 def ticker_summary_incremental(spark: SparkSession, quotes: DataFrame, name: str, cutoff: str) -> DataFrame:
     """Summary of rows received before ``cutoff``, then the batch received at or after it merged in."""
     stamp = F.to_timestamp(F.lit(cutoff))
-    create_state(spark, name, quotes.where(F.col("received_at") < stamp))
+    first = create_state(spark, name, quotes.where(F.col("received_at") < stamp))
     merge_batch(spark, name, quotes.where(F.col("received_at") >= stamp))
+    # The first version was made by this call and is no longer referenced.
+    spark.sql(f"DROP TABLE IF EXISTS {first}")
     return stored_summary(spark, name)

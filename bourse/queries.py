@@ -226,17 +226,17 @@ def _unique(prefix: str) -> str:
 
 def ticker_summary_table_job(spark: SparkSession, root: str) -> DataFrame:
     register_tables(spark, root, ["quotes"])
-    return jobs.ticker_summary_table_job(spark, "quotes", _unique("ticker_summary_result"))
+    return jobs.ticker_summary_table_job(spark, "quotes", "ticker_summary_result")
 
 
 def sector_report_table_job(spark: SparkSession, root: str) -> DataFrame:
     register_tables(spark, root, ["quotes", "listings"])
-    return jobs.sector_report_table_job(spark, "quotes", "listings", _unique("sector_report_result"))
+    return jobs.sector_report_table_job(spark, "quotes", "listings", "sector_report_result")
 
 
 def similar_pairs_table_job(spark: SparkSession, root: str) -> DataFrame:
     register_tables(spark, root, ["quotes"])
-    return jobs.similar_pairs_table_job(spark, "quotes", _unique("similar_pairs_result"))
+    return jobs.similar_pairs_table_job(spark, "quotes", "similar_pairs_result")
 
 
 def resample_sizes_job(spark: SparkSession, root: str) -> DataFrame:
