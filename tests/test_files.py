@@ -74,3 +74,21 @@ def test_incremental_merge_equals_full_summary(spark, odd):
     before = {tuple(r) for r in incremental.stored_summary(spark, "inc_state_check").collect()}
     incremental.merge_batch(spark, "inc_state_check", quotes.limit(0))
     assert {tuple(r) for r in incremental.stored_summary(spark, "inc_state_check").collect()} == before
+
+
+def test_command_line_job_writes_sorted_report(spark, scratch):
+    from bourse import cli
+
+    # A made-up two-file price export; each file starts with its header.
+    header = "ticker,open,close,adj_close,low,high,volume,date"
+    import os
+    os.makedirs(f"{scratch}/prices")
+    with open(f"{scratch}/prices/a.csv", "w") as f:
+        f.write("\n".join([header, "AAA,1,10,1,9,11,5,2017-01-03", "AAA,1,15,1,13,16,5,2017-12-29", ""]))
+    with open(f"{scratch}/prices/b.csv", "w") as f:
+        f.write("\n".join([header, "BBB,1,20,1,18,21,5,2017-3-1\r", "BBB,1,abc,1,1,1,5,2017-11-30",
+                           "BBB,1,30,1,28,33,5,2018-01-30"]))
+    cli.main(["ticker-summary", "--prices", f"{scratch}/prices", "--output", f"{scratch}/out"])
+    rows = [tuple(r) for r in jobs.read_summary_report(spark, f"{scratch}/out").collect()]
+    assert sorted(rows) == [("AAA", dt.date(2017, 1, 3), dt.date(2017, 12, 29), 50.0, 9.0, 16.0),
+                            ("BBB", dt.date(2017, 3, 1), dt.date(2018, 1, 30), 50.0, 18.0, 33.0)]
