@@ -97,21 +97,28 @@ _PRICE_DATA_LINES_SQL = r"""
   WHERE t <> ''"""
 
 
-def _price_sql(i: int) -> str:
+def _price_sql(i: int, target: str = "DOUBLE") -> str:
     return (rf"CASE WHEN regexp_full_match(f[{i}], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
-            rf"AND isfinite(TRY_CAST(f[{i}] AS DOUBLE)) THEN TRY_CAST(f[{i}] AS DOUBLE) END")
+            rf"AND isfinite(TRY_CAST(f[{i}] AS DOUBLE)) THEN TRY_CAST(f[{i}] AS {target}) END")
 
 
-_TYPED_SQL = ",\n  ".join(
-    ["nullif(f[1], '') AS ticker"]
-    + [f"{_price_sql(i)} AS {name}" for i, name in enumerate(PRICE_FIELDS, start=2)]
-    + [r"CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+(\.0*)?') "
-       r"THEN TRY_CAST(regexp_replace(f[7], '\.0*$', '') AS BIGINT) END AS volume",
-       r"CASE WHEN regexp_full_match(f[8], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
-       r"THEN CAST(try_strptime(f[8], '%Y-%m-%d') AS DATE) END AS date"])
+def _typed_sql(target: str = "DOUBLE") -> str:
+    return ",\n  ".join(
+        ["nullif(f[1], '') AS ticker"]
+        + [f"{_price_sql(i, target)} AS {name}" for i, name in enumerate(PRICE_FIELDS, start=2)]
+        + [r"CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+(\.0*)?') "
+           r"THEN TRY_CAST(regexp_replace(f[7], '\.0*$', '') AS BIGINT) END AS volume",
+           r"CASE WHEN regexp_full_match(f[8], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+           r"THEN CAST(try_strptime(f[8], '%Y-%m-%d') AS DATE) END AS date"])
+
+
+_TYPED_SQL = _typed_sql()
 
 READ_PRICES_CSV_SQL = f"SELECT\n  {_TYPED_SQL}\nFROM ({_PRICE_DATA_LINES_SQL})"
 
+# The same rows with prices as decimal(38,13), rounded to 13 places.
+READ_PRICES_DECIMAL_SQL = f"SELECT\n  {_typed_sql('DECIMAL(38, 13)')}\nFROM ({_PRICE_DATA_LINES_SQL})"
+
 MALFORMED_PRICE_LINES_SQL = f"""
 SELECT line_id, file, line, list_filter([
     CASE WHEN ticker IS NULL THEN 'ticker' END, CASE WHEN open IS NULL THEN 'open' END,
