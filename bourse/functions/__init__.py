@@ -2,6 +2,7 @@
 
 from bourse.functions.columns import (
     MONTH_LABELS,
+    month_cell,
     month_label,
     pct_change,
     pct_text,
@@ -14,6 +15,7 @@ from bourse.functions.columns import (
 
 __all__ = [
     "MONTH_LABELS",
+    "month_cell",
     "month_label",
     "pct_change",
     "pct_text",

@@ -68,3 +68,9 @@ def to_display(x, scale: int = 2, precision: int = 10) -> Column:
 def pct_text(x) -> Column:
     """Two-decimal text of a change: '-0.40', '0.25', '0.00' for values rounding to zero."""
     return to_display(x, 2, 38).cast("string")
+
+
+def month_cell(label, a, b) -> Column:
+    """Text cell 'LBL: (x%, y%)' of one month of a pair, x and y to two decimals."""
+    lab = F.lit(label) if isinstance(label, str) else label
+    return F.concat(lab, F.lit(": ("), pct_text(_col(a)), F.lit("%, "), pct_text(_col(b)), F.lit("%)"))

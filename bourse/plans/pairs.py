@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from bourse.functions.columns import (
     MONTH_COLUMNS,
     MONTH_LABELS,
+    month_cell,
     month_label,
     pct_change,
-    pct_text,
     to_display,
     usable,
     year_range,
@@ -130,13 +130,14 @@ def similar_pairs_with_gap(monthly: DataFrame, threshold: float = THRESHOLD) ->
                         chebyshev(F.col("values_1"), F.col("values_2")).alias("max_gap"))
 
 
-def similar_pairs_wide(pairs: DataFrame) -> DataFrame:
-    """One row per full-year pair with 12 text cells 'LBL: (x%, y%)', x and y to 2 decimals."""
-    cells = []
-    for i, (name, label) in enumerate(zip(MONTH_COLUMNS, MONTH_LABELS)):
-        e = F.col("months")[i]
-        cells.append(F.concat(F.lit(f"{label}: ("), pct_text(e["pct_1"]), F.lit("%, "),
-                              pct_text(e["pct_2"]), F.lit("%)")).alias(name))
+def similar_pairs_wide(pairs: DataFrame, labels=MONTH_LABELS, columns=MONTH_COLUMNS) -> DataFrame:
+    """One row per full-year pair with 12 text cells 'LBL: (x%, y%)', x and y to 2 decimals.
+
+    ``labels`` are the month labels written in the cells and ``columns`` the
+    names of the twelve cell columns, January to December.
+    """
+    cells = [month_cell(label, F.col("months")[i]["pct_1"], F.col("months")[i]["pct_2"]).alias(name)
+             for i, (name, label) in enumerate(zip(columns, labels))]
     return pairs.select("ticker_1", "ticker_2", *cells)
 
 
