@@ -12,17 +12,68 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 
-def head_rows(df: DataFrame, n: int, order: list) -> DataFrame:
+def _integer_key(df: DataFrame, name: str):
+    """The column as an exactly ordered integer (micros, days or the integer itself), if it is one."""
+    t = df.schema[name].dataType
+    if isinstance(t, T.TimestampType):
+        return F.unix_micros(F.col(name))
+    if isinstance(t, T.DateType):
+        return F.unix_date(F.col(name)).cast("long")
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.col(name).cast("long")
+    return None
+
+
+def _cutoff(df: DataFrame, key, need: int, lo: int, hi: int, cap: int, fanout: int = 1000) -> int:
+    """Least integer ``c`` with at least ``need`` keys <= c, found to within a bucket of <= ``cap`` rows.
+
+    Each round counts the rows per bucket of the current range (one small
+    partial aggregate, pruned to that range at the scan) and keeps the bucket
+    where the running count reaches ``need``.
+    """
+    while True:
+        width = max(1, -(-(hi - lo + 1) // fanout))
+        bucket = F.floor((key - F.lit(lo)) / F.lit(width)).cast("long")
+        hist = (df.where((key >= lo) & (key <= hi)).groupBy(bucket.alias("_b"))
+                .agg(F.count(F.lit(1)).alias("_n")).orderBy("_b").collect())
+        running = 0
+        for row in hist:
+            if running + row["_n"] >= need:
+                b, count = row["_b"], row["_n"]
+                break
+            running += row["_n"]
+        need -= running
+        lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+        if count <= cap or width == 1:
+            return hi
+
+
+def head_rows(df: DataFrame, n: int, order: list, candidate_cap: int | None = None) -> DataFrame:
     """The first ``n`` rows by ``order`` (ascending, NULL first, NaN after all numbers).
 
-    When ``n`` covers the whole table the rows are simply sorted; otherwise a
-    top-n per partition is merged, so the cost is bounded by ``n``.
+    When the leading order column is a timestamp, date or integer, a cut-off
+    on it is found first so that only about ``n`` candidate rows reach the
+    final top-n merge, instead of ``n`` rows from every partition.
+    ``candidate_cap`` bounds the rows of the last cut-off bucket (default
+    ``max(4 * n, 1_000_000)``).
     """
-    ordered = df.orderBy(*[F.asc_nulls_first(c) for c in order])
-    return ordered if n >= df.count() else ordered.limit(n)
+    ordered = [F.asc_nulls_first(c) for c in order]
+    key = _integer_key(df, order[0])
+    total, present, lo, hi = df.agg(
+        F.count(F.lit(1)), F.count(key if key is not None else F.lit(None)),
+        F.min(key if key is not None else F.lit(None)), F.max(key if key is not None else F.lit(None))).first()
+    if n >= total:
+        return df.orderBy(*ordered)
+    nulls = total - present
+    if key is None or n <= nulls:
+        return df.orderBy(*ordered).limit(n)
+    cut = _cutoff(df, key, n - nulls, lo, hi, cap=candidate_cap or max(4 * n, 1_000_000))
+    candidates = df.where(key.isNull() | (key <= cut))
+    return candidates.orderBy(*ordered).limit(n)
 
 
 def round_half_even(x: float) -> int:

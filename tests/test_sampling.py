@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bourse.operators.sampling import index_rows, resample, round_half_even
 from bourse.plans import profile
 
 
+def _norm_row(r):
+    return tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+
+
 def _rows(df):
     return Counter(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
 
@@ -64,3 +70,25 @@ def test_head_rows_is_a_prefix_of_arrival_order(spark, odd):
     stamps = [r.received_at for r in first]
     assert stamps == sorted(stamps)
     assert profile.head_rows(quotes, n=10 ** 9).count() == quotes.count()
+
+
+def test_head_rows_cutoff_matches_plain_top_n(spark, odd):
+    from bourse.operators import sampling
+
+    quotes = spark.read.parquet(f"{odd}/quotes.parquet")
+    order = profile.ARRIVAL_ORDER
+    plain = quotes.orderBy(*[F.asc_nulls_first(c) for c in order])
+    for n in (1, 5, 777, 20000):
+        got = [_norm_row(r) for r in sampling.head_rows(quotes, n, order, candidate_cap=2 * n).collect()]
+        want = [_norm_row(r) for r in plain.limit(n).collect()]
+        assert got == want
+
+
+def test_head_rows_refines_a_crowded_key(spark):
+    from bourse.operators import sampling
+
+    # Made-up rows: 3000 share one day, 50 others spread out; refinement must still be exact.
+    rows = [(i % 7, dt.date(2005, 1, 3)) for i in range(3000)] + [(i, dt.date(2004, 1, 1) + dt.timedelta(days=i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "v int, d date")
+    got = sampling.head_rows(df, 60, ["d", "v"], candidate_cap=20).collect()
+    assert [tuple(r) for r in got] == sorted(rows, key=lambda r: (r[1], r[0]))[:60]
