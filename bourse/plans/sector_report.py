@@ -41,12 +41,15 @@ def quotes_with_sector(quotes: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def ticker_year_stats(prices: DataFrame, listings: DataFrame, start_year: int = START_YEAR,
-                      end_year: int = END_YEAR) -> DataFrame:
+                      end_year: int = END_YEAR, dims: tuple = ("sector",)) -> DataFrame:
     """Per (sector, year, ticker): first/last date and close, change and total volume.
 
     Uses rows with usable ticker, date, close and volume in the year range; the
-    volume sums every used row, exact copies included.
+    volume sums every used row, exact copies included.  ``dims`` are the
+    listing columns carried as grouping keys (``("exchange", "sector")`` splits
+    the report by exchange).
     """
+    dims = list(dims)
     rows = prices.where(year_range("date", start_year, end_year)
                         & usable("ticker", "date", "close", "volume", doubles=("close",)))
     per_year = (rows.groupBy("ticker", F.year("date").alias("year"))
@@ -54,8 +57,9 @@ def ticker_year_stats(prices: DataFrame, listings: DataFrame, start_year: int =
     stats = per_year.select("ticker", "year", *first_last_columns(first_value="first_close",
                                                                    last_value="last_close"),
                             "total_volume")
-    joined = lookup_join(stats, sector_lookup(listings), "ticker")
-    return joined.select("sector", "year", "ticker", "first_date", "last_date", "first_close", "last_close",
+    lookup = clean_listings(listings).select("ticker", *dims)
+    joined = lookup_join(stats, lookup, "ticker")
+    return joined.select(*dims, "year", "ticker", "first_date", "last_date", "first_close", "last_close",
                          pct_change("first_close", "last_close").alias("pct_change"),
                          F.col("total_volume").cast("bigint").alias("total_volume"))
 
@@ -90,15 +94,44 @@ def sector_top_volume(stats: DataFrame) -> DataFrame:
                     F.col("_vol.score").cast("bigint").alias("top_volume"))
 
 
-def sector_year_report(stats: DataFrame, ordered: bool = True) -> DataFrame:
-    """The job 2 report: change, top gainer and top volume in one aggregation, no joins between them."""
+def sector_year_report(stats: DataFrame, ordered: bool = True, keys: tuple = ("sector",)) -> DataFrame:
+    """The job 2 report: change, top gainer and top volume in one aggregation, no joins between them.
+
+    ``keys`` are the grouping columns besides the year, as carried by the stats.
+    """
+    keys = list(keys)
     aggs = _report_aggs()
-    a = stats.groupBy("sector", "year").agg(*aggs["sums"], *aggs["gain"], *aggs["vol"])
-    out = a.select("sector", "year", pct_change("_f", "_l").alias("sector_pct_change"),
+    a = stats.groupBy(*keys, "year").agg(*aggs["sums"], *aggs["gain"], *aggs["vol"])
+    out = a.select(*keys, "year", pct_change("_f", "_l").alias("sector_pct_change"),
                    F.col("_gain.label").alias("top_gainer"), F.col("_gain.score").alias("top_gainer_pct"),
                    F.col("_vol.label").alias("top_volume_ticker"),
                    F.col("_vol.score").cast("bigint").alias("top_volume"))
-    return out.orderBy("sector", "year") if ordered else out
+    return out.orderBy(*keys, "year") if ordered else out
+
+
+def sector_year_report_by_exchange(prices: DataFrame, listings: DataFrame, start_year: int = START_YEAR,
+                                   end_year: int = END_YEAR) -> DataFrame:
+    """The job 2 report per listing exchange, sector and year, to compare venues."""
+    stats = ticker_year_stats(prices, listings, start_year, end_year, dims=("exchange", "sector"))
+    return sector_year_report(stats, keys=("exchange", "sector"))
+
+
+def sector_monthly_change(prices: DataFrame, listings: DataFrame, year: int = 2017) -> DataFrame:
+    """Per (sector, month) of ``year``: change from the sum of first closes to the sum of last closes.
+
+    Each ticker contributes its month's first close (smallest on the earliest
+    date) and last close (largest on the latest date) once; ``tickers`` counts
+    the contributing tickers.
+    """
+    rows = prices.where(year_range("date", year, year) & usable("ticker", "date", "close", doubles=("close",)))
+    per_month = (rows.groupBy("ticker", F.month("date").alias("month"))
+                 .agg(*first_last_aggs("date", "close")))
+    joined = lookup_join(per_month, sector_lookup(listings), "ticker")
+    sums = joined.groupBy("sector", "month").agg(
+        F.sum(F.col("_first.v")).alias("_f"), F.sum(F.col("_last.v")).alias("_l"),
+        F.count(F.lit(1)).cast("bigint").alias("tickers"))
+    return sums.select("sector", F.col("month").cast("int").alias("month"),
+                       pct_change("_f", "_l").alias("sector_pct_change"), "tickers")
 
 
 def top_gainers_with_ties(stats: DataFrame) -> DataFrame:
@@ -203,3 +236,38 @@ FROM quotes q LEFT JOIN listings l ON q.ticker = l.ticker
 WHERE q.date >= DATE '{START_YEAR}-01-01' AND q.date < DATE '{END_YEAR + 1}-01-01'
 ORDER BY l.sector NULLS FIRST, year
 """
+
+SECTOR_YEAR_REPORT_BY_EXCHANGE_SQL = f"""
+WITH s AS (
+  SELECT l.exchange, t.* FROM ({TICKER_YEAR_STATS_SQL}) t JOIN listings l ON t.ticker = l.ticker),
+c AS (SELECT exchange, sector, year,
+             (sum(last_close) - sum(first_close)) / NULLIF(sum(first_close), 0) * 100 AS sector_pct_change
+      FROM s GROUP BY exchange, sector, year),
+g AS (SELECT exchange, sector, year, CASE WHEN pct_change IS NULL THEN NULL ELSE ticker END AS top_gainer,
+             pct_change AS top_gainer_pct FROM (
+        SELECT *, row_number() OVER (PARTITION BY exchange, sector, year
+                                     ORDER BY pct_change DESC NULLS LAST, ticker DESC) AS rn FROM s) WHERE rn = 1),
+v AS (SELECT exchange, sector, year, ticker AS top_volume_ticker, total_volume AS top_volume FROM (
+        SELECT *, row_number() OVER (PARTITION BY exchange, sector, year
+                                     ORDER BY total_volume DESC, ticker ASC) AS rn FROM s) WHERE rn = 1)
+SELECT c.exchange, c.sector, c.year, c.sector_pct_change, g.top_gainer, g.top_gainer_pct,
+       v.top_volume_ticker, v.top_volume
+FROM c JOIN g USING (exchange, sector, year) JOIN v USING (exchange, sector, year)
+ORDER BY c.exchange, c.sector, c.year
+"""
+
+SECTOR_MONTHLY_CHANGE_SQL = f"""
+WITH r AS (SELECT ticker, date, close, CAST(month(date) AS INTEGER) AS month FROM quotes
+           WHERE date >= DATE '2017-01-01' AND date < DATE '2018-01-01'
+             AND ticker IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)),
+b AS (SELECT ticker, month, min(date) AS fd, max(date) AS ld FROM r GROUP BY ticker, month),
+f AS (SELECT r.ticker, r.month, min(close) AS fc FROM r JOIN b
+      ON r.ticker = b.ticker AND r.month = b.month AND r.date = b.fd GROUP BY r.ticker, r.month),
+e AS (SELECT r.ticker, r.month, max(close) AS lc FROM r JOIN b
+      ON r.ticker = b.ticker AND r.month = b.month AND r.date = b.ld GROUP BY r.ticker, r.month),
+l AS (SELECT ticker, sector FROM listings WHERE {_PRESENT_SQL})
+SELECT l.sector, f.month, (sum(lc) - sum(fc)) / NULLIF(sum(fc), 0) * 100 AS sector_pct_change,
+       CAST(count(*) AS BIGINT) AS tickers
+FROM f JOIN e USING (ticker, month) JOIN l USING (ticker)
+GROUP BY l.sector, f.month
+"""

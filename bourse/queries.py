@@ -79,6 +79,14 @@ def sector_year_report(spark: SparkSession, root: str) -> DataFrame:
     return sector_report.sector_year_report(_stats(spark, root))
 
 
+def sector_year_report_by_exchange(spark: SparkSession, root: str) -> DataFrame:
+    return sector_report.sector_year_report_by_exchange(read_quotes(spark, root), read_listings(spark, root))
+
+
+def sector_monthly_change(spark: SparkSession, root: str) -> DataFrame:
+    return sector_report.sector_monthly_change(read_quotes(spark, root), read_listings(spark, root))
+
+
 def top_gainers_with_ties(spark: SparkSession, root: str) -> DataFrame:
     return sector_report.top_gainers_with_ties(_stats(spark, root))
 

@@ -19,6 +19,8 @@ CASES = [
     ("sector_top_gainer", sector_report.SECTOR_TOP_GAINER_SQL, False, 1e-9),
     ("sector_top_volume", sector_report.SECTOR_TOP_VOLUME_SQL, False, 1e-9),
     ("sector_year_report", sector_report.SECTOR_YEAR_REPORT_SQL, True, 1e-9),
+    ("sector_year_report_by_exchange", sector_report.SECTOR_YEAR_REPORT_BY_EXCHANGE_SQL, True, 1e-9),
+    ("sector_monthly_change", sector_report.SECTOR_MONTHLY_CHANGE_SQL, False, 1e-9),
     ("top_gainers_with_ties", sector_report.TOP_GAINERS_WITH_TIES_SQL, False, 1e-9),
     ("top_volume_with_ties", sector_report.TOP_VOLUME_WITH_TIES_SQL, False, 1e-9),
     ("sector_years", sector_report.SECTOR_YEARS_SQL, True, 1e-9),
