@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings every session of this package benefits from: adaptive execution for
 # runtime re-planning (partition coalescing, skew splitting, broadcast
-# conversion) and a fixed UTC session zone so that dates derived from
-# timestamps do not depend on the machine.
+# conversion), a fixed UTC session zone so that dates derived from timestamps
+# do not depend on the machine, and RocksDB for streaming state, which grows
+# with the number of keys and must not live on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
