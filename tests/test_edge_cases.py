@@ -155,3 +155,28 @@ def test_wide_cells_format(spark):
     row = {(r.ticker_1, r.ticker_2): r for r in pairs.similar_pairs_wide(pairs.similar_pairs(monthly)).collect()}
     assert row[("P", "T")].sep == "SET: (0.00%, -0.50%)"
     assert row[("P", "Q")].gen == "GEN: (0.00%, 1.00%)"
+
+
+def test_csv_read_in_many_splits_skips_one_header(spark, scratch):
+    from bourse.sources.price_text import read_price_files
+
+    # A made-up export file of 3000 data lines, read in splits of 4 KB.
+    header = "ticker,open,close,adj_close,low,high,volume,date"
+    lines = [header] + [f"T{i % 17},1,{i + 1},1,1,1,{i},2017-1-{1 + i % 28}" for i in range(3000)]
+    with open(f"{scratch}/prices.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_price_files(spark, scratch)
+        assert df.rdd.getNumPartitions() > 10
+        assert df.count() == 3000
+        assert df.where("ticker = 'ticker'").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_repeated_listing_ticker_is_counted(spark):
+    rows = LISTING_ROWS + [("AAA", "NYSE", "ALPHA AGAIN", "TECH", "SOFTWARE")]
+    listings = spark.createDataFrame(rows, LISTINGS_SCHEMA)
+    assert duplicate_count(listings, "listings", ["ticker"]).first().duplicate_rows == 1
