@@ -26,9 +26,10 @@ _PAIR = T.StructType([T.StructField("d", T.DateType()), T.StructField("v", T.Dou
 
 
 def _run(stream: DataFrame, state_dir: str) -> str:
-    log = f"{state_dir}/log"
-    run_available(stream, epoch_writer(log), f"{state_dir}/checkpoint")
-    return log
+    """Run the stream over everything that has arrived; returns the result table's folder."""
+    table = f"{state_dir}/table"
+    run_available(stream, epoch_writer(table), f"{state_dir}/checkpoint")
+    return table
 
 
 def ticker_summary_stream(spark: SparkSession, quotes: DataFrame, state_dir: str) -> DataFrame:

@@ -63,3 +63,31 @@ def test_stream_survives_restart(spark, odd, scratch, name):
     else:
         sql = reports.DAILY_VOLUME_STREAM_SQL if name == "daily_volume" else reports.ARRIVAL_LAG_STREAM_SQL
         assert_same_rows(got, odd, sql)
+
+
+def test_compaction_keeps_the_table_and_later_updates(spark, odd, scratch):
+    from bourse.streaming import changelog
+    from bourse.streaming.reports import _run
+
+    quotes = spark.read.parquet(f"{odd}/quotes.parquet")
+    os.makedirs(f"{scratch}/feed")
+    state = f"{scratch}/state"
+    schema = "date date, ticker string, rows bigint"
+
+    def run():
+        feed = quote_stream(spark, f"{scratch}/feed", max_files_per_trigger=3)
+        return _run(feed.groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("rows")), state)
+
+    from pyspark.sql import types as T
+    struct = T._parse_datatype_string(schema)
+    _land_files(spark, quotes, scratch, 2005, 2009)
+    table = run()
+    before = _rows(changelog.latest_by_key(spark, table, struct, ["date", "ticker"]))
+    upto = changelog.compact(spark, table, struct, ["date", "ticker"])
+    assert upto is not None and changelog.compact(spark, table, struct, ["date", "ticker"]) == upto
+    assert _rows(changelog.latest_by_key(spark, table, struct, ["date", "ticker"])) == before
+    _land_files(spark, quotes, scratch, 2010, 2018)
+    run()
+    got = changelog.latest_by_key(spark, table, struct, ["date", "ticker"])
+    want = quotes.groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("rows"))
+    assert _rows(got) == _rows(want.select("date", "ticker", "rows"))
