@@ -120,7 +120,10 @@ def resample(df: DataFrame, factor: float, seed: int = 42, total: int | None = N
     spark = df.sparkSession
     if n == 0 or n_rows == 0:
         return df.limit(0)
-    draws = spark.range(n).select(F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id")), F.lit(n_rows)).alias("_idx"))
+    # About five million draws per partition, whatever the default parallelism.
+    slices = max(spark.sparkContext.defaultParallelism, -(-n // 5_000_000))
+    draws = spark.range(0, n, 1, slices).select(
+        F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id")), F.lit(n_rows)).alias("_idx"))
     # About two million distinct rows per bucket keeps each running-sum task small.
     buckets = max(64, -(-n_rows // 2_000_000))
     return draws.join(index_rows(df, buckets=buckets), "_idx").select(*df.columns)
