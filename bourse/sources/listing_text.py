@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.parsing import csv_fields, unquote
-from bourse.sources.price_text import data_lines
-from bourse.sources.tables import LISTING_COLUMNS, LISTINGS_SCHEMA
+from bourse.sources.price_text import data_lines, read_text_lines
+from bourse.sources.tables import LISTING_COLUMNS
 
 
-def listing_lines_to_rows(lines: DataFrame, keep_line_id: bool = False) -> DataFrame:
-    """One row of five text columns per data line of a listing line table."""
-    body = data_lines(lines).withColumn("tokens", csv_fields("text"))
+def listing_lines_to_rows(lines: DataFrame, keep_order: bool = False, order: str = "line_id") -> DataFrame:
+    """One row of five text columns per data line of a listing line table.
+
+    ``keep_order`` also returns the ``order`` column, the line's position in
+    the export.
+    """
+    body = data_lines(lines, order).withColumn("tokens", csv_fields("text"))
     cols = [unquote(F.get(F.col("tokens"), i)).alias(name) for i, name in enumerate(LISTING_COLUMNS)]
-    if keep_line_id:
-        cols = [F.col("line_id")] + cols
+    if keep_order:
+        cols = [F.col(order)] + cols
     return body.select(*cols)
 
 
@@ -33,21 +37,10 @@ def malformed_listing_lines(lines: DataFrame, expected_fields: int = 5) -> DataF
 def read_listing_files(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     """Read quoted CSV listing export files, skipping each file's header.
 
-    ``with_position`` adds ``_pos``, a struct that orders lines as they stand in
-    the export (file name, split offset, then reading order within the split).
+    ``with_position`` adds ``_pos``, which orders lines as they stand in the
+    export (file, split offset, reading order within the split).
     """
-    df = (spark.read.schema(LISTINGS_SCHEMA)
-          .option("header", True)
-          .option("quote", '"')
-          .option("escape", '"')
-          .option("mode", "PERMISSIVE")
-          .option("recursiveFileLookup", True)
-          .csv(path))
-    if with_position:
-        df = df.withColumn("_pos", F.struct(F.col("_metadata.file_path").alias("file"),
-                                            F.col("_metadata.file_block_start").alias("block"),
-                                            F.monotonically_increasing_id().alias("row")))
-    return df
+    return listing_lines_to_rows(read_text_lines(spark, path), keep_order=with_position, order="_pos")
 
 
 def last_listing_per_ticker(listings: DataFrame, position: str = "_pos") -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bourse.functions.parsing import (
     empty_to_null,
@@ -25,17 +24,35 @@ from bourse.sources.tables import PRICE_COLUMNS
 PRICE_FIELDS = ("open", "close", "adj_close", "low", "high")
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of a line table ``(line_id, file, line)``: headers and blank lines removed.
+def data_lines(lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """Data lines of a line table ``(file, <order>, line)``: headers and blank lines removed.
 
-    The header of a file is its line with the least ``line_id``; later copies of
-    the header are ordinary data lines.  Adds ``text``, the trimmed line.
+    The header of a file is its line with the least ``order`` value; later
+    copies of the header are ordinary data lines.  Adds ``text``, the trimmed
+    line.  The per-file headers are a small aggregate, broadcast after a size
+    check.
     """
-    headers = lines.groupBy("file").agg(F.min("line_id").alias("line_id")).select("line_id")
-    body = lines.join(bounded_broadcast(headers, materialize=True), "line_id", "left_anti")
+    headers = lines.groupBy("file").agg(F.min(order).alias(order))
+    body = lines.join(bounded_broadcast(headers, materialize=True), ["file", order], "left_anti")
     return body.withColumn("text", trim_line("line")).where(F.col("text") != "")
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every file under ``path`` as ``(file, _pos, line)``.
+
+    ``_pos`` orders lines as they stand in the export: by file, then the
+    offset of the split that read the line, then the reading order within
+    that split.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_path").alias("file"),
+                 F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias("_pos"),
+        F.col("value").alias("line"))
+
+
 def _raw_fields(text_col: str = "text"):
     parts = F.split(F.col(text_col), ",", -1)
     return {name: F.get(parts, i) for i, name in enumerate(PRICE_COLUMNS)}
@@ -66,27 +83,15 @@ def malformed_price_lines(lines: DataFrame) -> DataFrame:
             .where(F.size("bad_fields") > 0))
 
 
-# The export's columns as text, for file readers.
-PRICE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PRICE_COLUMNS])
-
-
 def read_price_files(spark: SparkSession, path: str, numeric: str = "double") -> DataFrame:
     """Read CSV price export files by position, skipping each file's header.
 
-    Fields are read as text with surrounding spaces removed and then typed by the
-    package's parsing rules, so a bad field is NULL rather than a lost row.
+    Files are read as text lines and go through exactly the same header, trim
+    and field rules as a line table, so a bad field is NULL rather than a lost
+    row.
     """
-    text = (spark.read.schema(PRICE_TEXT_SCHEMA)
-            .option("header", True)
-            .option("quote", "\u0000")
-            .option("ignoreLeadingWhiteSpace", True)
-            .option("ignoreTrailingWhiteSpace", True)
-            .option("nullValue", "\u0000")
-            .option("mode", "PERMISSIVE")
-            .option("recursiveFileLookup", True)
-            .csv(path))
-    raw = {c: F.coalesce(F.col(c), F.lit("")) for c in PRICE_COLUMNS}
-    return text.select(*type_price_fields(raw, numeric))
+    body = data_lines(read_text_lines(spark, path), order="_pos")
+    return body.select(*type_price_fields(_raw_fields(), numeric))
 
 
 # Reference SQL (DuckDB dialect) for the parsing rules, over a view ``price_lines``.
