@@ -135,3 +135,23 @@ c AS (SELECT node, min(comp) AS comp FROM r GROUP BY node)
 SELECT node AS ticker, comp AS component, CAST(count(*) OVER (PARTITION BY comp) AS BIGINT) AS component_size
 FROM c
 """
+
+
+def evaluate_sector_model(prices: DataFrame, listings: DataFrame, test_fraction: float = 0.25,
+                          seed: int = 42) -> dict:
+    """Held-out accuracy of the sector model against always guessing the most common sector.
+
+    Listed tickers with a present sector are split at random; the model is
+    trained on one part and scored on the other.
+    """
+    feats = ticker_features(prices, pairs.monthly_change_all_years(prices))
+    labelled = feats.join(listings.where(sector_present("sector")).select("ticker", "sector"), "ticker")
+    train, test = labelled.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    n_test = test.count()
+    if n_test == 0 or train.select("sector").distinct().count() < 2:
+        return {"test_rows": n_test, "accuracy": None, "majority_accuracy": None}
+    scored = fit_sector_model(train, seed).transform(test)
+    hits = scored.where(F.col("predicted_sector") == F.col("sector")).count()
+    top = train.groupBy("sector").count().orderBy(F.desc("count"), "sector").first()["sector"]
+    majority = test.where(F.col("sector") == top).count()
+    return {"test_rows": n_test, "accuracy": hits / n_test, "majority_accuracy": majority / n_test}

@@ -112,3 +112,12 @@ def test_sector_model_beats_chance_on_held_out_tickers(spark):
     scored = model.transform(test).collect()
     accuracy = sum(r.predicted_sector == r.sector for r in scored) / len(scored)
     assert accuracy > 0.9
+
+
+def test_sector_model_evaluation_reports_accuracy(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    quotes = spark.read.parquet(f"{root}/quotes.parquet")
+    listings = spark.read.parquet(f"{root}/listings.parquet")
+    result = analytics.evaluate_sector_model(quotes, listings)
+    assert result["test_rows"] > 0
+    assert 0.0 <= result["accuracy"] <= 1.0 and 0.0 <= result["majority_accuracy"] <= 1.0
