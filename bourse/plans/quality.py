@@ -135,7 +135,7 @@ WHERE ticker NOT IN (SELECT ticker FROM quotes)
 
 LATE_QUOTES_SQL = """
 SELECT ticker, CAST(year(date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS rows,
-       CAST(count(*) FILTER (WHERE CAST(received_at AS DATE) - date > 3) AS BIGINT) AS late_rows,
-       CAST(max(CAST(received_at AS DATE) - date) AS INTEGER) AS max_delay_days
+       CAST(count(*) FILTER (WHERE CAST(timezone('UTC', received_at) AS DATE) - date > 3) AS BIGINT) AS late_rows,
+       CAST(max(CAST(timezone('UTC', received_at) AS DATE) - date) AS INTEGER) AS max_delay_days
 FROM quotes GROUP BY ticker, year(date)
 """

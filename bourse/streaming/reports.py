@@ -130,8 +130,8 @@ FROM quotes GROUP BY date
 """
 
 ARRIVAL_LAG_STREAM_SQL = """
-SELECT CAST(received_at AS DATE) AS arrival_day, CAST(count(*) AS BIGINT) AS rows,
-       CAST(count(*) FILTER (WHERE CAST(received_at AS DATE) - date > 3) AS BIGINT) AS late_rows,
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE CAST(timezone('UTC', received_at) AS DATE) - date > 3) AS BIGINT) AS late_rows,
        min(date) AS oldest_date
-FROM quotes GROUP BY CAST(received_at AS DATE)
+FROM quotes GROUP BY CAST(timezone('UTC', received_at) AS DATE)
 """
