@@ -109,23 +109,25 @@ def python_text(value: Column, dtype: T.DataType) -> Column:
 
 
 def plain_double_text(x: Column) -> Column:
-    """Shortest round-trip decimal text of a double, never with an exponent.
+    """Shortest decimal text of a double that reads back to it, never with an exponent.
 
-    Java writes 1.0E7 and 1.0E-5; these become 10000000.0 and 0.00001, while
-    plain values such as 50.0 or -25.5 keep their text.
+    The fewest significant digits that round-trip are found by formatting with
+    1 to 17 digits and parsing back (the JVM's own double-to-text is not always
+    shortest); the exponent is then written out: 1e-05 gives 0.00001, 1e+23
+    gives 100000000000000000000000.0, and 50.0 or -25.5 keep their text.
     """
-    s = x.cast("string")
-    sign = F.regexp_extract(s, r"^(-?)", 1)
-    mant = F.regexp_extract(s, r"^-?([0-9.]+)E", 1)
-    exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), r"0+$", "")
-    point = F.instr(mant, ".") - 1 + exp      # digits before the decimal point
+    tries = [F.format_string(f"%.{k}e", x) for k in range(17)]
+    sci = F.coalesce(*[F.when(t.cast("double") == x, t) for t in tries])
+    sign = F.regexp_extract(sci, r"^(-?)", 1)
+    digits = F.regexp_replace(F.regexp_extract(sci, r"^-?([0-9.]+)e", 1), r"\.", "")
+    digits = F.regexp_replace(digits, r"(?<=.)0+$", "")          # keep at least one digit
+    exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int")
+    point = exp + 1                                               # digits before the decimal point
     n = F.length(digits)
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    int_part = F.when(point >= n, F.rpad(digits, point, F.lit("0"))).otherwise(F.substring(digits, F.lit(1), point))
-    frac_part = F.when(point >= n, F.lit("0")).otherwise(F.substring(digits, point + 1, n))
-    big = F.concat(sign, int_part, F.lit("."), frac_part)
-    return F.when(s.contains("E"), F.when(point <= 0, small).otherwise(big)).otherwise(s)
+    whole = F.concat(sign, F.rpad(digits, point, F.lit("0")), F.lit(".0"))
+    mixed = F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n))
+    return F.when(point <= 0, small).when(point >= n, whole).otherwise(mixed)
 
 
 def write_keyed_text(df: DataFrame, path: str, keys: list, order: list | None = None,
