@@ -117,7 +117,7 @@ def plain_double_text(x: Column) -> Column:
     gives 100000000000000000000000.0, and 50.0 or -25.5 keep their text.
     """
     tries = [F.format_string(f"%.{k}e", x) for k in range(17)]
-    sci = F.coalesce(*[F.when(t.cast("double") == x, t) for t in tries])
+    sci = F.coalesce(*[F.when(t.try_cast("double") == x, t) for t in tries])
     sign = F.regexp_extract(sci, r"^(-?)", 1)
     digits = F.regexp_replace(F.regexp_extract(sci, r"^-?([0-9.]+)e", 1), r"\.", "")
     digits = F.regexp_replace(digits, r"(?<=.)0+$", "")          # keep at least one digit
@@ -127,7 +127,9 @@ def plain_double_text(x: Column) -> Column:
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits)
     whole = F.concat(sign, F.rpad(digits, point, F.lit("0")), F.lit(".0"))
     mixed = F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n))
-    return F.when(point <= 0, small).when(point >= n, whole).otherwise(mixed)
+    plain = F.when(point <= 0, small).when(point >= n, whole).otherwise(mixed)
+    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    return F.when(x.isNull(), F.lit(None)).when(finite, plain).otherwise(x.cast("string"))
 
 
 def write_keyed_text(df: DataFrame, path: str, keys: list, order: list | None = None,
