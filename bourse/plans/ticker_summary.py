@@ -104,3 +104,49 @@ SELECT r.*, 'first' AS side FROM r JOIN b ON r.ticker = b.ticker AND r.date = b.
 UNION ALL
 SELECT r.*, 'last' AS side FROM r JOIN b ON r.ticker = b.ticker AND r.date = b.ld
 """
+
+
+def ticker_drawdown(quotes: DataFrame) -> DataFrame:
+    """Per ticker: the largest peak-to-trough fall of the daily close over its history.
+
+    The daily close is the close of the preferred delivery of each (ticker,
+    date) (latest arrival first), so a ticker's series has one row per trading
+    date; the running peak is then a window over that bounded series.
+    ``max_drawdown_pct`` is ``(trough - peak) / peak * 100`` (0 when the close
+    never fell, NULL when the peak is 0); ties take the earliest trough, and
+    ``peak_date`` is the latest date before the trough on which the close was
+    at the peak.
+    """
+    from pyspark.sql import Window
+    from bourse.plans.quality import latest_version
+
+    daily = latest_version(quotes.select(*quotes.columns), with_copies=False) \
+        .where(usable("ticker", "date", "close", doubles=("close",))) \
+        .select("ticker", "date", "close")
+    upto = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct(F.col("close").alias("c"), F.col("date").alias("d"))).over(upto)
+    steps = daily.withColumn("_peak", peak).withColumn(
+        "_dd", pct_change(F.col("_peak.c"), F.col("close")))
+    worst = steps.where(F.col("_dd").isNotNull()).groupBy("ticker").agg(
+        F.min(F.struct(F.col("_dd").alias("dd"), F.col("date").alias("trough_date"),
+                       F.col("close").alias("trough_close"), F.col("_peak").alias("peak"))).alias("_w"))
+    return worst.select("ticker", F.col("_w.peak.d").alias("peak_date"), F.col("_w.peak.c").alias("peak_close"),
+                        F.col("_w.trough_date").alias("trough_date"), F.col("_w.trough_close").alias("trough_close"),
+                        F.col("_w.dd").alias("max_drawdown_pct"))
+
+
+TICKER_DRAWDOWN_SQL = """
+WITH v AS (
+  SELECT ticker, date, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC, close DESC NULLS LAST,
+             open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST,
+             volume DESC NULLS LAST) AS rn FROM quotes) WHERE rn = 1 AND close IS NOT NULL AND NOT isnan(close)),
+r AS (SELECT ticker, date, close,
+             max(close) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak FROM v),
+p AS (SELECT *, (close - peak) / NULLIF(peak, 0) * 100 AS dd FROM r),
+w AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY dd ASC, date ASC) AS k FROM p WHERE dd IS NOT NULL)
+SELECT w.ticker,
+       (SELECT max(v.date) FROM v WHERE v.ticker = w.ticker AND v.date <= w.date AND v.close = w.peak) AS peak_date,
+       w.peak AS peak_close, w.date AS trough_date, w.close AS trough_close, w.dd AS max_drawdown_pct
+FROM w WHERE k = 1
+"""

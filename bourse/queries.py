@@ -44,6 +44,11 @@ def ticker_year_summary(spark: SparkSession, root: str) -> DataFrame:
     return ts.ticker_year_summary(read_quotes(spark, root))
 
 
+def ticker_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: the largest peak-to-trough fall of the daily close, with its dates."""
+    return ts.ticker_drawdown(read_quotes(spark, root))
+
+
 def boundary_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Every usable price row on its ticker's first or last date, tagged with the side."""
     return ts.boundary_quotes(read_quotes(spark, root))
