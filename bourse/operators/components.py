@@ -20,19 +20,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """``node, component`` where ``component`` is the least node id of the node's component."""
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    e = e.checkpoint()
+    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = e.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).checkpoint()
     for _ in range(max_rounds):
         neighbour = (e.join(labels.select(F.col("a").alias("b"), F.col("label").alias("nl")), "b")
                      .groupBy("a").agg(F.min("nl").alias("nl")))
-        step = labels.join(neighbour, "a").select("a", F.least("label", "nl").alias("label"))
-        jumped = (step.join(step.select(F.col("a").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("a", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "a").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+        step = labels.join(neighbour, "a").select("a", F.col("label").alias("old"),
+                                                  F.least("label", "nl").alias("label"))
+        jumped = step.join(step.select(F.col("a").alias("label"), F.col("label").alias("ll")), "label", "left")
+        new = jumped.select("a", "old", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
+        labels = new.select("a", "label")
+        if new.where(F.col("label") != F.col("old")).count() == 0:
             break
     return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
 
