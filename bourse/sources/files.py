@@ -91,7 +91,7 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     schema, since inference costs an extra pass over the data.
     """
     return (spark.read.option("header", True).option("inferSchema", True)
-            .option("mode", "PERMISSIVE").csv(path))
+            .option("mode", "PERMISSIVE").option("recursiveFileLookup", True).csv(path))
 
 
 def python_text(value: Column, dtype: T.DataType) -> Column:
