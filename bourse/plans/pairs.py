@@ -83,11 +83,11 @@ def monthly_matches(monthly: DataFrame, threshold: float = THRESHOLD) -> DataFra
                         to_display(F.col("value_1")).alias("pct_1"), to_display(F.col("value_2")).alias("pct_2"))
 
 
-def _pair_months(months_col: str = "months_1", values_1="values_1", values_2="values_2"):
-    """Labelled (month, label, pct_1, pct_2) array of a matched pair."""
+def merge_profiles(months_col: str = "month_set", values_1="values_1", values_2="values_2", labels=MONTH_LABELS):
+    """Labelled (month, label, pct_1, pct_2) array of a matched pair, in month order."""
     return F.transform(
         F.arrays_zip(F.col(months_col).alias("m"), F.col(values_1).alias("a"), F.col(values_2).alias("b")),
-        lambda e: F.struct(e["m"].alias("month"), month_label(e["m"]).alias("label"),
+        lambda e: F.struct(e["m"].alias("month"), month_label(e["m"], labels).alias("label"),
                            e["a"].alias("pct_1"), e["b"].alias("pct_2")))
 
 
@@ -118,7 +118,7 @@ def similar_pairs(monthly: DataFrame, threshold: float = THRESHOLD, coverage: st
     pairs = similarity_self_join(q, "ticker", "values", threshold, keys=keys + ["month_set"],
                                  grid_dims=grid_dims)
     return pairs.select(*keys, F.col("id_1").alias("ticker_1"), F.col("id_2").alias("ticker_2"),
-                        _pair_months("month_set").cast(T.ArrayType(PAIR_MONTH)).alias("months"))
+                        merge_profiles("month_set").cast(T.ArrayType(PAIR_MONTH)).alias("months"))
 
 
 def similar_pairs_with_gap(monthly: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

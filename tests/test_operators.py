@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from bourse.operators.cleaning import drop_malformed, in_years
+from bourse.operators.ranking import top_per_group
 from bourse.operators.reshape import melt, pivot_months
 from bourse.operators.similarity import band_self_join, similarity_self_join
 
@@ -53,3 +54,12 @@ def test_drop_malformed_and_year_range(spark):
                                 ("E", 3.0, dt.date(2009, 6, 1))], "t string, close double, date date")
     assert [r.t for r in drop_malformed(df, ["t", "close"]).collect()] == ["A", "D", "E"]
     assert sorted(r.t for r in in_years(df, 2009, 2018).collect()) == ["B", "C", "E"]
+
+
+def test_top_per_group_tie_rules(spark):
+    df = spark.createDataFrame([("g", "A", 5.0), ("g", "B", 5.0), ("g", "C", None), ("h", "Z", None)],
+                               "k string, t string, s double")
+    greatest = {r.k: (r.t, r.s) for r in top_per_group(df, ["k"], "s", "t").collect()}
+    assert greatest == {"g": ("B", 5.0), "h": (None, None)}
+    least = {r.k: (r.t, r.s) for r in top_per_group(df, ["k"], "s", "t", ties="least").collect()}
+    assert least == {"g": ("A", 5.0), "h": (None, None)}
