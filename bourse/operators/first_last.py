@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.operators.joins import bounded_broadcast
+
 
 def first_last_aggs(date: str = "date", value: str = "close") -> list:
     """Aggregate columns ``_first`` and ``_last``: structs of (d, v)."""
@@ -34,3 +36,19 @@ def first_last(df: DataFrame, keys: list, date: str = "date", value: str = "clos
     agg = df.groupBy(*keys).agg(*first_last_aggs(date, value), *(extra_aggs or []))
     extras = [c for c in agg.columns if c not in keys and c not in ("_first", "_last")]
     return agg.select(*keys, *first_last_columns(), *extras)
+
+
+def boundary_rows(df: DataFrame, keys: list, order: str, sides=("first", "last")) -> DataFrame:
+    """Every row lying on its group's least (``first``) or greatest (``last``) ``order`` value.
+
+    All rows tied on a boundary are kept, tagged with ``side``; a group with a
+    single ``order`` value gives its rows once per side.  The per-group bounds
+    are a partial aggregate joined back to the rows, so no group is sorted in
+    one task.
+    """
+    bounds = df.groupBy(*keys).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    pick = {"first": "_lo", "last": "_hi"}
+    tagged = F.array(*[F.struct(F.lit(s).alias("side"), F.col(pick[s]).alias("_b")) for s in sides])
+    marks = bounds.select(*keys, F.explode(tagged).alias("_s")) \
+                  .select(*keys, F.col("_s._b").alias(order), F.col("_s.side").alias("side"))
+    return df.join(bounded_broadcast(marks, materialize=True), [*keys, order]).select(*df.columns, "side")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.columns import pct_change, usable
-from bourse.operators.first_last import first_last_aggs, first_last_columns
-from bourse.operators.joins import bounded_broadcast
+from bourse.operators.first_last import boundary_rows, first_last_aggs, first_last_columns
 
 SUMMARY_COLUMNS = ["ticker", "first_date", "last_date", "pct_change", "min_price", "max_price"]
 
@@ -51,17 +50,10 @@ def boundary_quotes(quotes: DataFrame) -> DataFrame:
     """Every usable row on its ticker's first or last date, tagged ``side``.
 
     A ticker with a single date gives each of its rows twice, once per side;
-    exact copies each appear.  The per-ticker date bounds are a small partial
-    aggregate joined back to the rows.
+    exact copies each appear.
     """
     rows = quotes.where(usable("ticker", "date", "close", doubles=("close",)))
-    bounds = rows.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(c).alias("bound"))
-                      for s, c in (("first", "first_date"), ("last", "last_date"))])
-    keys = bounds.select("ticker", F.explode(sides).alias("_s")) \
-                 .select("ticker", F.col("_s.bound").alias("date"), F.col("_s.side").alias("side"))
-    joined = rows.join(bounded_broadcast(keys, materialize=True), ["ticker", "date"])
-    return joined.select(*quotes.columns, "side")
+    return boundary_rows(rows, ["ticker"], "date")
 
 
 # Reference SQL (DuckDB dialect) stating the summaries by joining the per-ticker
