@@ -40,3 +40,17 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = Q.sector_year_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2009-01-01), LessThan(date,2019-01-01)" in plan \
         or "GreaterThanOrEqual(date,2009-01-01)" in plan
+
+
+@pytest.mark.parametrize("name", ["ticker_summary", "sector_year_report", "monthly_change", "dedup_quotes",
+                                  "quote_validation", "late_quotes", "ticker_year_summary"])
+def test_rows_are_pre_aggregated_before_the_first_shuffle(spark, sf001, name):
+    """The exchange right above the scan carries partial aggregates, never raw rows."""
+    plan = getattr(Q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = max(i for i, line in enumerate(lines) if "quotes.parquet]" in line)
+    above = [line for line in lines[:scan] if "Exchange hashpartitioning" in line]
+    assert above, plan
+    nearest = max(i for i, line in enumerate(lines[:scan]) if "Exchange hashpartitioning" in line)
+    between = "\n".join(lines[nearest:scan])
+    assert "partial_" in between, between
