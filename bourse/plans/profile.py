@@ -124,3 +124,19 @@ TIMINGS_LONG_SQL = "\nUNION ALL\n".join(
     f"SELECT tech, mode, CAST(job AS INTEGER) AS job, CAST({size} AS DOUBLE) AS size_mb, "
     f"CAST({col} AS DOUBLE) AS minutes FROM timings"
     for col, size in TIMING_SIZE_COLUMNS.items())
+
+DATA_PROFILE_SQL = f"""
+WITH m AS ({NULL_COUNTS_SQL}),
+d AS ({DISTINCT_COUNTS_SQL}),
+r AS (SELECT 'quotes' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM quotes
+      UNION ALL SELECT 'listings', CAST(count(*) AS BIGINT) FROM listings),
+q AS (SELECT coalesce(sum(n - 1), 0) AS v FROM (SELECT count(*) AS n FROM quotes GROUP BY ticker, date)),
+k AS (SELECT 'quotes' AS t, 'ticker' AS c, v FROM q
+      UNION ALL SELECT 'quotes', 'date', v FROM q
+      UNION ALL SELECT 'listings', 'ticker', coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM listings GROUP BY ticker)
+      UNION ALL SELECT 'listings', 'name', coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM listings GROUP BY name))
+SELECT m.table_name, m.column_name, r.row_count, m.missing_count, d.distinct_count,
+       CAST(k.v AS BIGINT) AS duplicate_count
+FROM m JOIN d USING (table_name, column_name) JOIN r USING (table_name)
+LEFT JOIN k ON k.t = m.table_name AND k.c = m.column_name
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("table_shape", profile.TABLE_SHAPE_SQL, False),
     ("head_rows", profile.HEAD_ROWS_SQL, True),
     ("timings_long", profile.TIMINGS_LONG_SQL, False),
+    ("data_profile_job", profile.DATA_PROFILE_SQL, False),
 ]
 
 
