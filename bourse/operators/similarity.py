@@ -80,7 +80,10 @@ def similarity_self_join(profiles: DataFrame, id_col: str, values: str, toleranc
                         *[own_cell(F.get(F.col(values), i), w).alias(f"_c{i}") for i in range(grid_dims)])
     probe = base.select(*keys, F.col(id_col).alias("id_1"), F.col(values).alias("values_1"))
     for i in range(grid_dims):
-        probe = probe.withColumn(f"_c{i}", F.explode(probe_cells(F.get(F.col("values_1"), i), tolerance, w)))
+        # A profile shorter than the grid sits in cell 0 of the missing dimensions, and so do its partners.
+        element = F.get(F.col("values_1"), i)
+        cells = F.when(element.isNull(), F.array(F.lit(0).cast("long"))).otherwise(probe_cells(element, tolerance, w))
+        probe = probe.withColumn(f"_c{i}", F.explode(cells))
     joined = probe.join(build, [*keys, *[f"_c{i}" for i in range(grid_dims)]])
     return (joined.where((F.col("id_1") < F.col("id_2"))
                          & all_within(F.col("values_1"), F.col("values_2"), tolerance))
