@@ -142,3 +142,37 @@ SELECT w.ticker,
        w.peak AS peak_close, w.date AS trough_date, w.close AS trough_close, w.dd AS max_drawdown_pct
 FROM w WHERE k = 1
 """
+
+
+def volume_spikes(quotes: DataFrame, multiple: float = 3.0) -> DataFrame:
+    """Trading days whose volume exceeds ``multiple`` times the ticker's median daily volume that month.
+
+    Each (ticker, date) counts once, with the volume of its preferred delivery
+    (latest arrival first); days without a volume take no part.  The exact
+    median is over at most one month of trading days per group, and ``ratio``
+    is the day's volume over that median (NULL days with a zero median are not
+    spikes).
+    """
+    from bourse.plans.quality import latest_version
+
+    daily = (latest_version(quotes, with_copies=False).where(F.col("volume").isNotNull())
+             .select("ticker", "date", "volume", F.year("date").alias("year"), F.month("date").alias("month")))
+    medians = daily.groupBy("ticker", "year", "month").agg(F.median("volume").alias("monthly_median"))
+    joined = daily.join(medians, ["ticker", "year", "month"])
+    ratio = F.try_divide(F.col("volume").cast("double"), F.col("monthly_median"))
+    return (joined.where(F.col("volume") > F.lit(float(multiple)) * F.col("monthly_median"))
+            .select("ticker", "date", "volume", "monthly_median", ratio.alias("ratio")))
+
+
+VOLUME_SPIKES_SQL = """
+WITH v AS (
+  SELECT ticker, date, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY received_at DESC, close DESC NULLS LAST,
+             open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST,
+             volume DESC NULLS LAST) AS rn FROM quotes) WHERE rn = 1 AND volume IS NOT NULL),
+m AS (SELECT ticker, year(date) AS y, month(date) AS mo, median(volume) AS monthly_median FROM v GROUP BY ALL)
+SELECT v.ticker, v.date, v.volume, CAST(m.monthly_median AS DOUBLE) AS monthly_median,
+       v.volume / NULLIF(m.monthly_median, 0) AS ratio
+FROM v JOIN m ON v.ticker = m.ticker AND year(v.date) = m.y AND month(v.date) = m.mo
+WHERE v.volume > 3.0 * m.monthly_median
+"""

@@ -49,6 +49,11 @@ def ticker_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return ts.ticker_drawdown(read_quotes(spark, root))
 
 
+def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days whose volume exceeds three times the ticker's median daily volume that month."""
+    return ts.volume_spikes(read_quotes(spark, root))
+
+
 def boundary_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Every usable price row on its ticker's first or last date, tagged with the side."""
     return ts.boundary_quotes(read_quotes(spark, root))

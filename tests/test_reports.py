@@ -13,6 +13,7 @@ CASES = [
     ("ticker_year_summary", ticker_summary.TICKER_YEAR_SUMMARY_SQL, False, 1e-9),
     ("boundary_quotes", ticker_summary.BOUNDARY_QUOTES_SQL, False, 1e-9),
     ("ticker_drawdown", ticker_summary.TICKER_DRAWDOWN_SQL, False, 1e-9),
+    ("volume_spikes", ticker_summary.VOLUME_SPIKES_SQL, False, 1e-9),
     ("clean_listings", sector_report.CLEAN_LISTINGS_SQL, False, 1e-9),
     ("quotes_with_sector", sector_report.QUOTES_WITH_SECTOR_SQL, False, 1e-9),
     ("ticker_year_stats", sector_report.TICKER_YEAR_STATS_SQL, False, 1e-9),
