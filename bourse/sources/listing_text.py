@@ -48,3 +48,23 @@ def last_listing_per_ticker(listings: DataFrame, position: str = "_pos") -> Data
     best = F.max_by(F.struct(*[F.col(c) for c in LISTING_COLUMNS[1:]]), F.col(position))
     return listings.groupBy("ticker").agg(best.alias("_l")).select(
         "ticker", *[F.col(f"_l.{c}").alias(c) for c in LISTING_COLUMNS[1:]])
+
+
+# Reference SQL (DuckDB dialect) for the listing export rules, over a view ``listing_lines``.
+LISTING_FIELDS_SQL = r"""
+SELECT line_id, file, line,
+       list_transform(regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*(?:"|$)|[^,"]*)', 1),
+         lambda x: nullif(CASE WHEN starts_with(x, '"')
+                          THEN replace(regexp_replace(x, '^"|"$', '', 'g'), '""', '"') ELSE x END, '')) AS f
+FROM (SELECT line_id, file, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM listing_lines
+      WHERE line_id NOT IN (SELECT min(line_id) FROM listing_lines GROUP BY file))
+WHERE t <> ''
+"""
+
+READ_LISTINGS_CSV_SQL = f"""
+SELECT f[1] AS ticker, f[2] AS exchange, f[3] AS name, f[4] AS sector, f[5] AS industry FROM ({LISTING_FIELDS_SQL})
+"""
+
+MALFORMED_LISTING_LINES_SQL = f"""
+SELECT line_id, file, line, CAST(len(f) AS INTEGER) AS field_count FROM ({LISTING_FIELDS_SQL}) WHERE len(f) <> 5
+"""

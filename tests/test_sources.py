@@ -15,6 +15,8 @@ from tests.compare import assert_same_rows
 @pytest.mark.parametrize("name,sql", [
     ("read_prices_csv", price_text.READ_PRICES_CSV_SQL),
     ("malformed_price_lines", price_text.MALFORMED_PRICE_LINES_SQL),
+    ("read_listings_csv", listing_text.READ_LISTINGS_CSV_SQL),
+    ("malformed_listing_lines", listing_text.MALFORMED_LISTING_LINES_SQL),
 ])
 def test_price_lines_match_reference_sql(spark, data_dir, folder, name, sql):
     root = f"{data_dir}/{folder}"
