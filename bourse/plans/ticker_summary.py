@@ -176,3 +176,16 @@ SELECT v.ticker, v.date, v.volume, CAST(m.monthly_median AS DOUBLE) AS monthly_m
 FROM v JOIN m ON v.ticker = m.ticker AND year(v.date) = m.y AND month(v.date) = m.mo
 WHERE v.volume > 3.0 * m.monthly_median
 """
+
+# The summary as nested key-value text lines.  DuckDB writes doubles as their
+# shortest digits, plainly for magnitudes between 1e-4 and 1e15, which is where
+# prices and changes lie.
+KEYED_TEXT_REPORT_SQL = f"""
+WITH s AS ({TICKER_SUMMARY_SQL})
+SELECT '(' || CASE WHEN contains(ticker, '''') AND NOT contains(ticker, '"') THEN '"' || ticker || '"'
+                   ELSE '''' || ticker || '''' END
+       || ', (''' || strftime(first_date, '%Y-%m-%d') || ''', ''' || strftime(last_date, '%Y-%m-%d') || ''', '
+       || coalesce(CAST(pct_change AS VARCHAR), 'None') || ', ' || CAST(min_price AS VARCHAR) || ', '
+       || CAST(max_price AS VARCHAR) || '))' AS line
+FROM s
+"""

@@ -92,3 +92,10 @@ def test_command_line_job_writes_sorted_report(spark, scratch):
     rows = [tuple(r) for r in jobs.read_summary_report(spark, f"{scratch}/out").collect()]
     assert sorted(rows) == [("AAA", dt.date(2017, 1, 3), dt.date(2017, 12, 29), 50.0, 9.0, 16.0),
                             ("BBB", dt.date(2017, 3, 1), dt.date(2018, 1, 30), 50.0, 18.0, 33.0)]
+
+
+def test_keyed_text_report_matches_reference_sql(spark, sf001):
+    from bourse import queries as Q
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(Q.keyed_text_report(spark, sf001), sf001, ticker_summary.KEYED_TEXT_REPORT_SQL)
