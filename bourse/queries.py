@@ -9,6 +9,7 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -281,22 +282,33 @@ def _unique(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+def _session_table(spark: SparkSession, base: str) -> str:
+    """A result table name fixed for this application, so a rerun replaces the table.
+
+    With a session-scoped catalog a later application does not see the table,
+    but its folder in the warehouse remains; naming per application keeps a new
+    run from colliding with that folder.
+    """
+    app = re.sub(r"[^0-9A-Za-z]", "_", spark.sparkContext.applicationId)
+    return f"{base}_{app}"
+
+
 def ticker_summary_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Job 1 over the named price table, saved as a result table."""
     register_tables(spark, root, ["quotes"])
-    return jobs.ticker_summary_table_job(spark, "quotes", "ticker_summary_result")
+    return jobs.ticker_summary_table_job(spark, "quotes", _session_table(spark, "ticker_summary_result"))
 
 
 def sector_report_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Job 2 over the named price and listing tables, saved as a result table."""
     register_tables(spark, root, ["quotes", "listings"])
-    return jobs.sector_report_table_job(spark, "quotes", "listings", "sector_report_result")
+    return jobs.sector_report_table_job(spark, "quotes", "listings", _session_table(spark, "sector_report_result"))
 
 
 def similar_pairs_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Job 3 over the named price table, saved in the wide layout."""
     register_tables(spark, root, ["quotes"])
-    return jobs.similar_pairs_table_job(spark, "quotes", "similar_pairs_result")
+    return jobs.similar_pairs_table_job(spark, "quotes", _session_table(spark, "similar_pairs_result"))
 
 
 def resample_sizes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,12 @@ def test_keyed_text_report_matches_reference_sql(spark, sf001):
     from tests.compare import assert_same_rows
 
     assert_same_rows(Q.keyed_text_report(spark, sf001), sf001, ticker_summary.KEYED_TEXT_REPORT_SQL)
+
+
+def test_table_jobs_rerun_replace_their_result(spark, sf0001):
+    from bourse import queries as Q
+
+    first = Q.ticker_summary_table_job(spark, sf0001).count()
+    again = Q.ticker_summary_table_job(spark, sf0001)
+    assert again.count() == first
+    assert again.select("ticker").distinct().count() == first
