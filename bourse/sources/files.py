@@ -117,7 +117,7 @@ def plain_double_text(x: Column) -> Column:
     gives 100000000000000000000000.0, and 50.0 or -25.5 keep their text.
     """
     tries = [F.format_string(f"%.{k}e", x) for k in range(17)]
-    sci = F.coalesce(*[F.when(t.try_cast("double") == x, t) for t in tries])
+    sci = F.element_at(F.filter(F.array(*tries), lambda t: t.try_cast("double") == x), 1)
     sign = F.regexp_extract(sci, r"^(-?)", 1)
     digits = F.regexp_replace(F.regexp_extract(sci, r"^-?([0-9.]+)e", 1), r"\.", "")
     digits = F.regexp_replace(digits, r"(?<=.)0+$", "")          # keep at least one digit
