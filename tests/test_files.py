@@ -108,3 +108,21 @@ def test_table_jobs_rerun_replace_their_result(spark, sf0001):
     again = Q.ticker_summary_table_job(spark, sf0001)
     assert again.count() == first
     assert again.select("ticker").distinct().count() == first
+
+
+def test_last_listing_line_wins_across_and_within_files(spark, scratch):
+    import os
+
+    from bourse.sources.listing_text import last_listing_per_ticker, read_listing_files
+
+    # Made-up listing export split over two files; AAA and BBB appear more than once.
+    header = "ticker,exchange,name,sector,industry"
+    os.makedirs(f"{scratch}/listings")
+    with open(f"{scratch}/listings/stocks_000.csv", "w") as f:
+        f.write("\n".join([header, 'AAA,NYSE,"A, INC.",Energy,Oil', "BBB,NYSE,B,Tech,Chips",
+                           "BBB,NYSE,B,Health,Drugs", ""]))
+    with open(f"{scratch}/listings/stocks_001.csv", "w") as f:
+        f.write("\n".join([header, "AAA,NYSE,A,Finance,Banks"]))
+    got = {r.ticker: r.sector for r in
+           last_listing_per_ticker(read_listing_files(spark, f"{scratch}/listings", with_position=True)).collect()}
+    assert got == {"AAA": "Finance", "BBB": "Health"}
