@@ -63,3 +63,23 @@ def test_top_per_group_tie_rules(spark):
     assert greatest == {"g": ("B", 5.0), "h": (None, None)}
     least = {r.k: (r.t, r.s) for r in top_per_group(df, ["k"], "s", "t", ties="least").collect()}
     assert least == {"g": ("A", 5.0), "h": (None, None)}
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from bourse.operators import joins
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    fact = spark.range(100).withColumnRenamed("id", "k")
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(joins.lookup_join(fact, small, "k"))
+    old = joins.BROADCAST_MAX_ROWS
+    joins.BROADCAST_MAX_ROWS = 5
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert "BroadcastHashJoin" not in plan(joins.lookup_join(fact, small, "k"))
+    finally:
+        joins.BROADCAST_MAX_ROWS = old
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
