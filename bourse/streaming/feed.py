@@ -32,3 +32,14 @@ def run_available(stream: DataFrame, sink, checkpoint: str, output_mode: str = "
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def start_continuous(stream: DataFrame, sink, checkpoint: str, every: str = "1 minute",
+                     output_mode: str = "update"):
+    """Start the stream on a processing-time trigger and return the running query.
+
+    Same progress and state handling as :func:`run_available`; stop it with
+    ``query.stop()`` and start again with the same checkpoint to resume.
+    """
+    return (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())

@@ -91,3 +91,24 @@ def test_compaction_keeps_the_table_and_later_updates(spark, odd, scratch):
     got = changelog.latest_by_key(spark, table, struct, ["date", "ticker"])
     want = quotes.groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("rows"))
     assert _rows(got) == _rows(want.select("date", "ticker", "rows"))
+
+
+def test_continuous_start_processes_and_stops(spark, odd, scratch):
+    from bourse.streaming import changelog
+    from bourse.streaming.feed import start_continuous
+
+    os.makedirs(f"{scratch}/feed")
+    quotes = spark.read.parquet(f"{odd}/quotes.parquet")
+    _land_files(spark, quotes, scratch, 2005, 2006)
+    feed = quote_stream(spark, f"{scratch}/feed")
+    counts = feed.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    query = start_continuous(counts, changelog.epoch_writer(f"{scratch}/table"), f"{scratch}/cp", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("rows", T.LongType())])
+    got = changelog.latest_by_key(spark, f"{scratch}/table", schema, ["date"])
+    want = quotes.where(F.year("received_at").between(2005, 2006)).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    assert _rows(got) == _rows(want)
