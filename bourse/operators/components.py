@@ -2,9 +2,10 @@
 
 Min-label propagation with pointer jumping: every node starts with the least
 id among itself and its neighbours, then repeatedly takes the least label of
-its neighbours and the label of its label.  Each round is a join and an
-aggregation; the labels are checkpointed to the shared checkpoint folder each
-round, so lineage stays short and a lost executor recomputes one round only.
+its neighbours and the label of its label, until a round changes nothing.  Each
+round is a join and an aggregation; the labels are checkpointed to the shared
+checkpoint folder each round, so lineage stays short and a lost executor
+recomputes one round only.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from bourse.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` where ``component`` is the least node id of the node's component."""
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = e.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         neighbour = (e.join(labels.select(F.col("a").alias("b"), F.col("label").alias("nl")), "b")
                      .groupBy("a").agg(F.min("nl").alias("nl")))
         step = labels.join(neighbour, "a").select("a", F.col("label").alias("old"),
@@ -30,8 +31,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         jumped = step.join(step.select(F.col("a").alias("label"), F.col("label").alias("ll")), "label", "left")
         new = jumped.select("a", "old", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
         labels = new.select("a", "label")
-        if new.where(F.col("label") != F.col("old")).count() == 0:
-            break
+        changed = not new.where(F.col("label") != F.col("old")).isEmpty()
     return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
 
 
