@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import decontamination, language, personal_data, pieces, simhash
+from bourse.llm import decontamination, language, personal_data, pieces, simhash, token_files, warc
 from bourse.llm.batches import tokenizer_file
+from bourse.session import run_dir
 from bourse.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +46,19 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts, a digest of the base spans, and all spans."""
     return personal_data.personal_data_report(read_table(spark, root, "documents")).withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document as token ids to files, and read its place, length and checksum back."""
+    folder = run_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), folder, tokenizer_file(BYTE_TOKENIZER).decode())
+    return token_files.read_token_files(spark, folder, with_ids=False)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to web archives, make these seekable, and read all records back."""
+    folder = run_dir(spark, "archives")
+    warc.write_whole_file_archives(read_table(spark, root, "pages"), f"{folder}/whole", revisit_from=0)
+    warc.normalise(spark, f"{folder}/whole", f"{folder}/members")
+    return warc.read_archives(spark, f"{folder}/members").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
