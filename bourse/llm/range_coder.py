@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_STRIPES = 4096
+MAX_STRIPES = 16384
 IDS_PER_STRIPE = 64
 GAIN, MOST_FREQUENCY = 32, 1 << 22
 PAIR_BITS = 18
@@ -31,9 +31,9 @@ class _Guesses:
     def __init__(self, contexts: int):
         self.id, self.level = np.full(contexts, -1, np.int64), np.zeros(contexts, np.int64)
 
-    def learn(self, context, level, right, ids) -> None:
+    def learn(self, context, guess, level, right, ids) -> None:
         kept = right | (level > 1)
-        self.id[context] = np.where(kept, self.id[context], ids)
+        self.id[context] = np.where(kept, guess, ids)
         self.level[context] = np.where(right, np.minimum(level + 1, LEVELS - 1), np.where(kept, level >> 1, 1))
 
 
@@ -79,8 +79,8 @@ class _Model:
         right_2, right_1 = self.guess_2 == ids, self.guess_1 == ids
         outcome = np.where(right_2, 0, np.where(right_1, 1, 2))
         self.outcomes += np.bincount(self.levels * 3 + outcome, minlength=3 * len(self.outcomes)).reshape(-1, 3)
-        self.one.learn(self.context_1, self.level_1, right_1, ids)
-        self.two.learn(self.context_2, self.level_2, right_2, ids)
+        self.one.learn(self.context_1, self.guess_1, self.level_1, right_1, ids)
+        self.two.learn(self.context_2, self.guess_2, self.level_2, right_2, ids)
         self.frequency += GAIN * np.bincount(ids, minlength=self.alphabet)
         np.cumsum(self.frequency, out=self.below[1:])
         if self.below[-1] > MOST_FREQUENCY:

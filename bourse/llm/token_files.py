@@ -19,9 +19,9 @@ are numbered in that order.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +37,15 @@ from bourse.llm.binary_files import read_binary, write_binary
 MAGIC = b"TIDS"
 # part, block, documents, ids, alphabet, bytes of the document table, bytes of the token ids, CRC-32
 HEADER = struct.Struct("<IIIQIIQI")
-BLOCK_IDS = 1 << 20
-BLOCKS_PER_FILE = 32
+BLOCK_IDS = 1 << 22
+BLOCKS_PER_FILE = 8
 END_ID = 0
-# Distinct words whose ids a task keeps before it starts anew.
-MAX_WORDS = 500_000
-WORD_START = re.compile(r"(?= \S)")
+# How byte-level vocabularies write a blank.
+BLANK = "\u0120"
+# Distinct words, and ids of words, that a task keeps before it starts anew.
+MAX_WORDS, MAX_IDS = 300_000, 10_000_000
+# Words that go through the tokenizer as one text.
+GROUP_WORDS = 2000
 
 
 class WordTokenizer:
@@ -55,6 +58,9 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.blank_led = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.blank_led[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
         self.clear()
 
     def clear(self) -> None:
@@ -64,31 +70,45 @@ class WordTokenizer:
         self.words = 0
 
     def _add(self, words: list[str], blank: str, to: dict[str, int]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch([blank + w for w in words], add_special_tokens=False)]
+        """Tokenise words, many in one text: with blanks between them they do not touch each other."""
+        if blank:
+            text = [" " + " ".join(words[i:i + GROUP_WORDS]) for i in range(0, len(words), GROUP_WORDS)]
+            ids = np.concatenate([np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(text, add_special_tokens=False)]
+                                 or [np.empty(0, np.int32)])
+            # Only the first token of a word begins with a blank.
+            self.sizes.append(np.diff(np.flatnonzero(self.blank_led[ids]), append=len(ids)))
+        else:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            ids = np.array([i for word in found for i in word], np.int32)
+            self.sizes.append(np.array([len(word) for word in found], np.int64))
+        self.ids.append(ids)
         to.update(zip(words, range(self.words, self.words + len(words)), strict=True))
         self.words += len(words)
-        self.ids.append(np.array([i for ids in found for i in ids], np.int32))
-        self.sizes.append(np.array([len(ids) for ids in found], np.int64))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
-        if self.words > MAX_WORDS:
+        if self.words > MAX_WORDS or sum(map(len, self.ids)) > MAX_IDS:
             self.clear()
-        # A blank before white space or at the end belongs to the white space, so such texts are cut with more care.
         split = [t.split(" ") for t in texts]
-        plain = [all(split_text[1:]) and not any(w[0].isspace() for w in split_text[1:] if w[0] < "!" or w[0] > "~")
-                 for split_text in split]
-        careful = {i: WORD_START.split(t) for i, (t, p) in enumerate(zip(texts, plain, strict=True)) if not p}
-        heads = {w for words in careful.values() for w in words}
-        heads.update(words[0] for i, words in enumerate(split) if i not in careful)
-        tails = {w for i, words in enumerate(split) if i not in careful for w in words[1:]}
-        for wanted, blank, known in ((heads, "", self.first), (tails, " ", self.later)):
-            if new := list(wanted.difference(known)):
-                self._add(new, blank, known)
-        first, later = self.first, self.later
-        word = np.array([k for i, words in enumerate(split) for k in (
-            [first[w] for w in careful[i]] if i in careful else [first[words[0]], *[later[w] for w in words[1:]]])], np.int64)
-        per_text = np.array([len(careful.get(i, words)) for i, words in enumerate(split)], np.int64)
+        heads, tails = [words[0] for words in split], [words[1:] for words in split]
+        new = set().union(*tails).difference(self.later)
+        # A blank before white space or at the end belongs to the white space; texts with such go through whole.
+        joined = [w for w in new if not w or w[0].isspace()]
+        self.later.update(dict.fromkeys(joined, -1))
+        self._add(list(new.difference(joined)), " ", self.later)
+        per_text = np.array([len(words) for words in tails], np.int64)
+        word = np.fromiter(map(self.later.__getitem__, chain.from_iterable(tails)), np.int64, per_text.sum())
+        text = np.repeat(np.arange(len(texts)), per_text)
+        if (word < 0).any():
+            whole = np.unique(text[word < 0])
+            word = word[~np.isin(text, whole)]
+            per_text[whole] = 0
+            for i in whole.tolist():
+                heads[i] = texts[i]
+        if new := list(set(heads).difference(self.first)):
+            self._add(new, "", self.first)
+        word = np.insert(word, np.cumsum(per_text) - per_text, [self.first[w] for w in heads])
+        per_text += 1
         self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
         sizes = self.sizes[0][word]
         start = (np.cumsum(self.sizes[0]) - self.sizes[0])[word]
