@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import decontamination, language, personal_data, pieces, simhash, token_files, warc
+from bourse.llm import (
+    decontamination,
+    language,
+    language_model,
+    neighbours,
+    personal_data,
+    pieces,
+    simhash,
+    token_files,
+    warc,
+)
 from bourse.llm.batches import tokenizer_file
 from bourse.session import run_dir
 from bourse.sources.tables import read_table
@@ -62,3 +72,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.normalise(spark, f"{folder}/whole", f"{folder}/members")
     return warc.read_archives(spark, f"{folder}/members").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of near copies of every embedding, among those with the same label."""
+    return neighbours.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under the word-pair model and under single words."""
+    return language_model.score_documents(read_table(spark, root, "documents"))
