@@ -14,6 +14,7 @@ from bourse.llm import (
     decontamination,
     language,
     language_model,
+    licenses,
     neighbours,
     personal_data,
     pieces,
@@ -40,6 +41,11 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, max_bits=2)
 
 
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every license notice in a document, with its place and the share of the notice that is there."""
+    return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of a benchmark item in a document, with its place and edit distance."""
     return decontamination.find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
