@@ -44,6 +44,15 @@ def part_of(doc_id: int | None) -> int:
     return {2: HELD_OUT, 3: DELETED}.get(zlib.crc32(str(doc_id).encode()) % 7, COUNTED)
 
 
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes: first the lowest byte of all, then the next, since the upper ones are nearly all 0 and so compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 class Chunk:
     """Distinct words and word pairs of some documents, dealt to ``parts`` parts by hash.
 
@@ -127,7 +136,7 @@ def _questions(chunks: DataFrame, parts: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "dealt": np.arange(parts), "chunk": [row["chunk"]] * parts, "part": [row["part"]] * parts, "words": chunk.words_in,
                     "keys": [chunk.keys[a:b].tobytes() for a, b in cuts],
-                    "counts": [chunk.counts[a:b].astype(np.uint32).tobytes() for a, b in cuts]})
+                    "counts": [_to_bytes(chunk.counts[a:b]) for a, b in cuts]})
 
     return chunks.select("chunk", "part", "sizes", "words", "hashes").mapInArrow(
         run, "dealt long, chunk long, part long, words long, keys binary, counts binary")
@@ -137,7 +146,7 @@ def _answer(table: pa.Table) -> pa.Table:
     """Sums over all chunks for the numbers that each chunk asks for; also how many distinct words were learned."""
     rows = table.select(["part", "words"]).to_pylist()
     keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table["counts"]])
+    counts = np.concatenate([_from_bytes(c.as_buffer()) for c in table["counts"]])
     sizes = np.array([len(k) for k in keys])
     part = np.repeat([r["part"] for r in rows], sizes)
     is_word = np.concatenate([np.arange(len(k)) < r["words"] for k, r in zip(keys, rows, strict=True)])
@@ -145,7 +154,7 @@ def _answer(table: pa.Table) -> pa.Table:
     counted, deleted = (np.bincount(at, counts * (part == p), len(distinct)).astype(np.int64) for p in (COUNTED, DELETED))
     learned = np.bincount(at, is_word & (part != HELD_OUT), len(distinct)) > 0
     cuts = np.cumsum(sizes)[:-1]
-    packed = [[x.tobytes() for x in np.split(total[at], cuts)] for total in (counted, counted + deleted)]
+    packed = [[_to_bytes(x) for x in np.split(total[at], cuts)] for total in (counted, counted + deleted)]
     types = np.zeros(len(rows), np.int64)
     types[0] = learned.sum()
     return pa.table({"chunk": table["chunk"], "dealt": table["dealt"], "counted": packed[0], "learned": packed[1], "types": types})
@@ -194,7 +203,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def answered(chunk_table, answer_table, column):
         order = np.argsort(answer_table["dealt"].to_numpy())
-        found = [np.frombuffer(answer_table[column][int(i)].as_buffer(), np.int64) for i in order]
+        found = [_from_bytes(answer_table[column][int(i)].as_buffer()) for i in order]
         row = chunk_table.to_pylist()[0]
         chunk, sizes = _unpacked(row, parts)
         return row, sizes, chunk.looked_up(np.concatenate(found))
@@ -219,11 +228,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
                          "n_known": np.add.reduceat((word > 0).astype(np.int64), starts), "train_tokens": np.full(n, learned),
                          "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(logs, starts)})
 
-    by_chunk = answers.groupBy("chunk")
     cells = (chunks.where(F.col("part") == DELETED).groupBy("chunk").cogroup(
-        answers.join(chunks.where(F.col("part") == DELETED).select("chunk"), "chunk", "left_semi").groupBy("chunk"))
+        answers.select("chunk", "dealt", "counted").join(chunks.where(F.col("part") == DELETED).select("chunk"), "chunk", "left_semi").groupBy("chunk"))
         .applyInArrow(summarise, "cell long, n double, p0 double, p1 double, p2 double")
         .groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("n", "p0", "p1", "p2"))))
     weights = learn_weights(np.array([[r.cell >> 14, r.n, r.p0 / r.n, r.p1 / r.n, r.p2 / r.n] for r in cells.collect()]).reshape(-1, 5))
-    return chunks.groupBy("chunk").cogroup(by_chunk).applyInArrow(
+    return chunks.groupBy("chunk").cogroup(answers.select("chunk", "dealt", "learned").groupBy("chunk")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
