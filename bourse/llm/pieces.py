@@ -31,9 +31,9 @@ WORD = re.compile(r" *[^ ]+| +")
 # Code points are below this.
 CHARACTERS = 1 << 21
 # Edges of word lattices that a task keeps for later rows before it starts anew.
-MAX_EDGES = 4_000_000
+MAX_EDGES = 2_000_000
 # Characters whose words are drawn together.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 500_000
 # Sequence constants of the SplitMix64 generator.
 STEP, MIX_1, MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
