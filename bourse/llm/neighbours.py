@@ -10,8 +10,9 @@ dense place may have more links than its list has room for; so the lists grow to
 the whole component at the end: its members are compared with each other in
 blocks, which spread over tasks, and only counts leave a block.
 
-A sample of vectors is compared with all others to measure how many links fall
-inside components; rounds go on while too many are missed and lists still change.
+Once the lists hardly improve, a sample of vectors is compared with all others to
+measure how many links fall inside components; rounds go on while too many are
+missed and lists still change.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ PROJECTION_BITS = 16
 START_GROUP, HUB_GROUP, BLOCK = 512, 64, 1024
 AUDIT_VECTORS = 200
 WANTED_RECALL = 0.97
+# Lists count as settled once a round raises their summed similarity by less than this share.
+SETTLED = 0.001
 
 
 def _runs(batches, *keys: str):
@@ -216,6 +219,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         before = total
         edges = _descend(edges, nodes).checkpoint()
         total = edges.agg(F.coalesce(F.sum(F.round("similarity", 6)), F.lit(0.0))).first()[0]
+        if total - before > SETTLED * abs(total):
+            continue
         components = connected_components(edges.where(F.col("similarity") >= threshold), "a", "b")
         recall = audit(nodes, components, threshold)
     members = nodes.join(components, "node").select("node", "unit", "copies", "component", "least_id").checkpoint()
