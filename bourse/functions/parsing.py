@@ -21,10 +21,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 # Year-month-day with one- or two-digit month and day.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
-# One CSV field per match: an optionally double-quoted field (a doubled quote is
-# one quote; an unclosed quote runs to the end of the line) or unquoted text.
-# \G keeps matches contiguous, so trailing junk after a closing quote ends the row.
-CSV_FIELD_PATTERN = r'\G(?:^|,)("(?:[^"]|"")*(?:"|$)|[^,"]*)'
+# One CSV field per match, in a line with a comma put before it: a double-quoted field
+# (a doubled quote is one quote; an unclosed quote runs to the end of the line) or plain
+# text, which may hold quotes.  Possessive repeats keep long fields off the regex stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|$)|[^,]*+)'
 
 
 def _col(c) -> Column:
@@ -69,7 +69,7 @@ def empty_to_null(text) -> Column:
 
 def csv_fields(line) -> Column:
     """Split one CSV line into raw field tokens (quotes still in place)."""
-    return F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote(token) -> Column:
