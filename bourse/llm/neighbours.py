@@ -5,18 +5,24 @@ lists come from vectors that random projections put close together.  Then, round
 after round, the neighbours of a vector are compared with each other, since
 neighbours of neighbours tend to be neighbours, and every list keeps the best.
 
+A list whose vectors all link with its owner is saturated: in a dense place the
+best few are a small circle that knows nobody else.  Such a list gets longer, by
+links drawn evenly from all those found, which tie the circles together.
+
 Links at or above the threshold join vectors into components.  A vector in a
 dense place may have more links than its list has room for; so the lists grow to
 the whole component at the end: its members are compared with each other in
 blocks, which spread over tasks, and only counts leave a block.
 
-Once the lists hardly improve, a sample of vectors is compared with all others to
-measure how many links fall inside components; rounds go on while too many are
-missed and lists still change.
+Once the lists hold hardly any new link, a sample of vectors is compared with all
+others to measure how many links fall inside components; rounds go on while too
+many are missed and links are still found.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,13 +32,13 @@ from bourse.operators.components import connected_components
 from bourse.session import checkpoint_root
 
 THRESHOLD = 0.98
-LIST_LENGTH = 8
-PROJECTION_BITS = 16
+LIST_LENGTH, DRAWN_LINKS = 8, 8
+PROJECTION_BITS, START_ORDERS = 48, 3
 START_GROUP, HUB_GROUP, BLOCK = 512, 64, 1024
 AUDIT_VECTORS = 200
 WANTED_RECALL = 0.97
-# Lists count as settled once a round raises their summed similarity by less than this share.
-SETTLED = 0.001
+# Lists count as settled once a round adds less than this share to their links.
+SETTLED = 0.01
 
 
 def _runs(batches, *keys: str):
@@ -93,28 +99,44 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
         run, "vec_id long, space string, unit binary, code long")
 
 
-EDGE = "a long, b long, similarity double"
+EDGE = "a long, b long, similarity double, draw long"
+# Odd constants that mix two node numbers into one draw.
+MIX_A, MIX_B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
+
 
+def _draws(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A number for each pair that looks random and is the same in every run."""
+    mixed = (a.astype(np.uint64) * MIX_A) ^ (b.astype(np.uint64) * MIX_B)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX_B
+    return (mixed >> np.uint64(1)).astype(np.int64)
 
-def _best_pairs(nodes: np.ndarray, units: np.ndarray, floor: np.ndarray, most: int) -> list[np.ndarray]:
-    """For each vector its ``most`` most similar others, as far as they beat its ``floor``."""
+
+def _best_pairs(nodes: np.ndarray, units: np.ndarray, floor: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """For each vector its most similar others, as far as they beat its ``floor``, and some drawn links."""
     similarity = units @ units.T
     np.fill_diagonal(similarity, -2)
-    most = min(most, len(nodes) - 1)
+    most = min(LIST_LENGTH, len(nodes) - 1)
     if most < 1:
-        return [nodes[:0], nodes[:0], floor[:0]]
+        return [nodes[:0], nodes[:0], floor[:0], nodes[:0]]
     best = np.argpartition(-similarity, most - 1, 1)[:, :most]
     found = np.take_along_axis(similarity, best, 1)
     row, column = np.nonzero(found > floor[:, None])
-    return [nodes[row], nodes[best[row, column]], found[row, column]]
+    column = best[row, column]
+    links = similarity >= threshold
+    full = np.flatnonzero(links.sum(1) > most)
+    if len(full):
+        draws = np.where(links[full], _draws(nodes[full, None], nodes[None, :]), np.iinfo(np.int64).max)
+        drawn = np.argpartition(draws, most - 1, 1)[:, :DRAWN_LINKS]
+        row, column = np.concatenate([row, np.repeat(full, drawn.shape[1])]), np.concatenate([column, drawn.ravel()])
+    return [nodes[row], nodes[column], similarity[row, column], _draws(nodes[row], nodes[column])]
 
 
 def _edges(found: list) -> pa.RecordBatch:
     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "similarity"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "similarity", "draw"])
 
 
-def _compared(rows: DataFrame, keys: list[str], group: int, most: int) -> DataFrame:
+def _compared(rows: DataFrame, keys: list[str], group: int, threshold: float) -> DataFrame:
     """Pairs among the rows of each key, which lie together and in order; long runs are cut into groups."""
     def run(batches):
         found, size = [], 0
@@ -122,7 +144,7 @@ def _compared(rows: DataFrame, keys: list[str], group: int, most: int) -> DataFr
             node, units, floor = table["node"].to_numpy(), _matrix(table["unit"]), table["floor"].to_numpy()
             for start in range(0, len(node), group):
                 part = slice(start, start + group)
-                found.append(_best_pairs(node[part], units[part], floor[part], most))
+                found.append(_best_pairs(node[part], units[part], floor[part], threshold))
                 size += len(found[-1][0])
             if size > 50_000:
                 yield _edges(found)
@@ -133,20 +155,38 @@ def _compared(rows: DataFrame, keys: list[str], group: int, most: int) -> DataFr
     return rows.mapInArrow(run, EDGE)
 
 
-def _shortened(edges: DataFrame) -> DataFrame:
-    """The ``LIST_LENGTH`` most similar neighbours of every vector."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("similarity", "b")), asc=False), 1, LIST_LENGTH)
-    return edges.groupBy("a").agg(best.alias("best")).select("a", F.inline("best")).select("a", "b", "similarity")
+def _first_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of vectors that lie close together in one of several orders by projection."""
+    found = []
+    for turn in range(START_ORDERS):
+        bits = turn * PROJECTION_BITS // START_ORDERS
+        turned = F.shiftrightunsigned("code", bits) + F.shiftleft(F.col("code").bitwiseAND((1 << bits) - 1), PROJECTION_BITS - bits)
+        rows = nodes.select("space", "node", "unit", F.lit(-1.0).alias("floor"), turned.alias("place"))
+        order = ["space", "place", "node"]
+        found.append(_compared(rows.repartitionByRange(*order).sortWithinPartitions(*order), ["space"], START_GROUP, threshold))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _shortened(edges: DataFrame, threshold: float) -> DataFrame:
+    """The ``LIST_LENGTH`` most similar neighbours of every vector, and ``DRAWN_LINKS`` drawn from its links."""
+    # The same pair may differ in its last bits between two products of matrices.
+    single = edges.repartition("a").groupBy("a", "b").agg(F.max("similarity").alias("similarity"), F.first("draw").alias("draw"))
+    found = single.groupBy("a").agg(
+        F.sort_array(F.collect_list(F.struct("similarity", "b", "draw")), asc=False).alias("best"),
+        F.sort_array(F.collect_list(F.when(F.col("similarity") >= threshold, F.struct("draw", "similarity", "b")))).alias("links"))
+    drawn = F.transform(F.slice("links", 1, DRAWN_LINKS), lambda x: F.struct(x["similarity"], x["b"], x["draw"]))
+    return found.select("a", F.inline(F.array_union(F.slice("best", 1, LIST_LENGTH), drawn)).alias("similarity", "b", "draw")).select(
+        "a", "b", "similarity", "draw")
 
 
-def _descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _descend(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Compare the neighbours of every vector with each other and keep the best."""
     both = edges.select(F.col("a").alias("hub"), F.col("b").alias("node")).unionByName(
         edges.select(F.col("b").alias("hub"), F.col("a").alias("node"))).distinct()
     floor = edges.groupBy(F.col("a").alias("node")).agg(F.min("similarity").alias("floor"))
     state = nodes.select("node", "unit").join(floor, "node")
     around = both.join(state, "node").repartition("hub").sortWithinPartitions("hub")
-    return _shortened(edges.unionByName(_compared(around, ["hub"], HUB_GROUP, LIST_LENGTH)))
+    return _shortened(edges.unionByName(_compared(around, ["hub"], HUB_GROUP, threshold)), threshold)
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
@@ -212,16 +252,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     nodes = (rows.where("unit IS NOT NULL").groupBy("node").agg(
         F.first("space").alias("space"), F.first("unit").alias("unit"), F.first("code").alias("code"),
         F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_id")).checkpoint())
-    ordered = nodes.withColumn("floor", F.lit(-1.0)).repartitionByRange("space", "code", "node").sortWithinPartitions("space", "code", "node")
-    edges = _shortened(_compared(ordered.select("space", "node", "unit", "floor"), ["space"], START_GROUP, LIST_LENGTH)).checkpoint()
-    recall, before, total = 0.0, -1.0, 0.0
-    while recall < WANTED_RECALL and total > before:
-        before = total
-        edges = _descend(edges, nodes).checkpoint()
-        total = edges.agg(F.coalesce(F.sum(F.round("similarity", 6)), F.lit(0.0))).first()[0]
-        if total - before > SETTLED * abs(total):
+    edges = _shortened(_first_pairs(nodes, threshold), threshold).checkpoint()
+    linked = F.col("similarity") >= threshold
+    recall, before, links = 0.0, -1, edges.where(linked).count()
+    while recall < WANTED_RECALL and links > before:
+        before = links
+        edges = _descend(edges, nodes, threshold).checkpoint()
+        links = edges.where(linked).count()
+        if links - before > SETTLED * links:
             continue
-        components = connected_components(edges.where(F.col("similarity") >= threshold), "a", "b")
+        components = connected_components(edges.where(linked), "a", "b")
         recall = audit(nodes, components, threshold)
     members = nodes.join(components, "node").select("node", "unit", "copies", "component", "least_id").checkpoint()
     named = members.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -44,3 +44,14 @@ def test_links_and_components_match_all_pairs(spark, monkeypatch):
     wanted |= {19: (2, 19, True), 22: (2, 19, False), 25: (2, 19, False)}
     assert got == wanted
     assert N.near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_a_dense_group_larger_than_any_list_stays_whole(spark):
+    rng = np.random.default_rng(2)
+    centre = rng.standard_normal(32)
+    dense = [(k, (centre + 0.05 * rng.standard_normal(32)).tolist(), 0) for k in range(900)]
+    others = [(k, rng.standard_normal(32).tolist(), 0) for k in range(900, 1500)]
+    vectors = spark.createDataFrame(dense + others, "vec_id long, embedding array<double>, label int")
+    found = N.near_duplicate_vectors(vectors).toPandas().set_index("vec_id")
+    assert (found.component_id.sort_index()[:900] == 0).all()
+    assert found.n_links.sort_index().tolist() == [899] * 900 + [0] * 600
