@@ -55,7 +55,7 @@ def ticker_summary_csv_job(spark: SparkSession, prices_dir: str, output_dir: str
 
 
 def read_summary_report(spark: SparkSession, path: str) -> DataFrame:
-    return files.read_tsv(spark, path, SUMMARY_SCHEMA)
+    return files.read_tsv(spark, path, SUMMARY_SCHEMA).orderBy(F.desc("last_date"), "ticker")
 
 
 def _listed_sectors(spark: SparkSession, listings_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def sector_report_csv_job(spark: SparkSession, prices_dir: str, listings_dir: st
 
 
 def read_sector_report(spark: SparkSession, path: str) -> DataFrame:
-    return files.read_tsv(spark, path, REPORT_SCHEMA)
+    return files.read_tsv(spark, path, REPORT_SCHEMA).orderBy("sector", "year")
 
 
 def similar_pairs_csv_job(spark: SparkSession, prices_dir: str, output_dir: str,

@@ -119,8 +119,8 @@ def ticker_drawdown(quotes: DataFrame) -> DataFrame:
     peak = F.max(F.struct(F.col("close").alias("c"), F.col("date").alias("d"))).over(upto)
     steps = daily.withColumn("_peak", peak).withColumn(
         "_dd", pct_change(F.col("_peak.c"), F.col("close")))
-    worst = steps.where(F.col("_dd").isNotNull()).groupBy("ticker").agg(
-        F.min(F.struct(F.col("_dd").alias("dd"), F.col("date").alias("trough_date"),
+    worst = steps.groupBy("ticker").agg(
+        F.min(F.struct(F.col("_dd").isNull().alias("none"), F.col("_dd").alias("dd"), F.col("date").alias("trough_date"),
                        F.col("close").alias("trough_close"), F.col("_peak").alias("peak"))).alias("_w"))
     return worst.select("ticker", F.col("_w.peak.d").alias("peak_date"), F.col("_w.peak.c").alias("peak_close"),
                         F.col("_w.trough_date").alias("trough_date"), F.col("_w.trough_close").alias("trough_close"),
@@ -136,7 +136,7 @@ WITH v AS (
 r AS (SELECT ticker, date, close,
              max(close) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak FROM v),
 p AS (SELECT *, (close - peak) / NULLIF(peak, 0) * 100 AS dd FROM r),
-w AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY dd ASC, date ASC) AS k FROM p WHERE dd IS NOT NULL)
+w AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY dd ASC NULLS LAST, date ASC) AS k FROM p)
 SELECT w.ticker,
        (SELECT max(v.date) FROM v WHERE v.ticker = w.ticker AND v.date <= w.date AND v.close = w.peak) AS peak_date,
        w.peak AS peak_close, w.date AS trough_date, w.close AS trough_close, w.dd AS max_drawdown_pct

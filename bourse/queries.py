@@ -268,7 +268,7 @@ def keyed_text_report(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "ticker_summary_text")
     summary = ts.ticker_summary(read_quotes(spark, root), ordered=False)
     files.write_keyed_text(summary, path, ["ticker"], order=[F.desc("last_date"), F.asc("ticker")])
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return files.read_ordered_text(spark, path)
 
 
 def listings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -11,18 +11,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Characters that would end a field or a line, and what follows the backslash in their place.
+_ESCAPES = {"\t": "t", "\n": "n", "\r": "r"}
+
+
+def _escaped(text: Column) -> Column:
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, name in _ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit("\\" + name))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    def plain(part):
+        for char, name in _ESCAPES.items():
+            part = F.replace(part, F.lit("\\" + name), F.lit(char))
+        return part
+
+    # Between doubled backslashes every single one starts an escape.
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), plain), "\\")
+
 
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headerless tab-separated text: NULL as an empty field, dates as yyyy-mm-dd.
 
     Doubles are written as Java's shortest round-trip text, so they read back
-    to the same value.  Nested columns are written as JSON.
+    to the same value.  Nested columns are written as JSON.  A row is always one
+    line: tabs, line breaks and backslashes in text are written as ``\\t``,
+    ``\\n``, ``\\r`` and ``\\\\``.
     """
-    out = df.select(*[
-        F.to_json(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    def field(f):
+        if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)):
+            return _escaped(F.to_json(F.col(f.name))).alias(f.name)
+        return _escaped(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+
+    out = df.select(*[field(f) for f in df.schema.fields])
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite")
@@ -35,14 +58,16 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headerless tab-separated part files with a fixed schema."""
-    return (spark.read.schema(schema)
+    """Read part files of :func:`write_tsv` with a fixed schema; rows come in no set order."""
+    rows = (spark.read.schema(schema)
             .option("sep", "\t").option("header", False)
             .option("nullValue", "")
             .option("quote", '"').option("escape", '"')
             .option("dateFormat", "yyyy-MM-dd")
             .option("mode", "PERMISSIVE")
             .csv(path))
+    return rows.select(*[_unescaped(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
+                         else F.col(f.name) for f in rows.schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -155,3 +180,11 @@ def write_keyed_text(df: DataFrame, path: str, keys: list, order: list | None =
         out = out.coalesce(1)
     out.write.mode("overwrite").text(path)
     return out
+
+
+def read_ordered_text(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line`` column of text part files, in the order of the files' names and their lines."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
+    return lines.orderBy("_file", "_block", "_row").select("line")

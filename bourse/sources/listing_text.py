@@ -10,21 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.parsing import csv_fields, unquote
-from bourse.sources.price_text import data_lines, read_text_lines
+from bourse.sources.price_text import data_lines, read_file_lines
 from bourse.sources.tables import LISTING_COLUMNS
 
 
-def listing_lines_to_rows(lines: DataFrame, keep_order: bool = False, order: str = "line_id") -> DataFrame:
-    """One row of five text columns per data line of a listing line table.
+def _listing_columns() -> list:
+    return [unquote(F.get(csv_fields("text"), i)).alias(name) for i, name in enumerate(LISTING_COLUMNS)]
 
-    ``keep_order`` also returns the ``order`` column, the line's position in
-    the export.
-    """
-    body = data_lines(lines, order).withColumn("tokens", csv_fields("text"))
-    cols = [unquote(F.get(F.col("tokens"), i)).alias(name) for i, name in enumerate(LISTING_COLUMNS)]
-    if keep_order:
-        cols = [F.col(order)] + cols
-    return body.select(*cols)
+
+def listing_lines_to_rows(lines: DataFrame) -> DataFrame:
+    """One row of five text columns per data line of a listing line table."""
+    return data_lines(lines).select(*_listing_columns())
 
 
 def malformed_listing_lines(lines: DataFrame, expected_fields: int = 5) -> DataFrame:
@@ -40,7 +36,7 @@ def read_listing_files(spark: SparkSession, path: str, with_position: bool = Fal
     ``with_position`` adds ``_pos``, which orders lines as they stand in the
     export (file, split offset, reading order within the split).
     """
-    return listing_lines_to_rows(read_text_lines(spark, path), keep_order=with_position, order="_pos")
+    return read_file_lines(spark, path).select(*["_pos"] * with_position, *_listing_columns())
 
 
 def last_listing_per_ticker(listings: DataFrame, position: str = "_pos") -> DataFrame:

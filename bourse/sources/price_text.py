@@ -24,33 +24,40 @@ from bourse.sources.tables import PRICE_COLUMNS
 PRICE_FIELDS = ("open", "close", "adj_close", "low", "high")
 
 
-def data_lines(lines: DataFrame, order: str = "line_id") -> DataFrame:
-    """Data lines of a line table ``(file, <order>, line)``: headers and blank lines removed.
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of a line table ``(file, line_id, line)``: headers and blank lines removed.
 
-    The header of a file is its line with the least ``order`` value; later
+    The header of a file is its line with the least ``line_id``; later
     copies of the header are ordinary data lines.  Adds ``text``, the trimmed
     line.  The per-file headers are a small aggregate, broadcast after a size
     check.
     """
-    headers = lines.groupBy("file").agg(F.min(order).alias(order))
-    body = lines.join(bounded_broadcast(headers, materialize=True), ["file", order], "left_anti")
-    return body.withColumn("text", trim_line("line")).where(F.col("text") != "")
+    headers = lines.groupBy("file").agg(F.min("line_id").alias("line_id"))
+    return with_text(lines.join(bounded_broadcast(headers, materialize=True), ["file", "line_id"], "left_anti"))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file under ``path`` as ``(file, _pos, line)``.
+def with_text(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank, with ``text``, the trimmed line."""
+    return lines.withColumn("text", trim_line("line")).where(F.col("text") != "")
 
-    ``_pos`` orders lines as they stand in the export: by file, then the
-    offset of the split that read the line, then the reading order within
-    that split.
+
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of every file under ``path`` as ``(file, _pos, line, text)``.
+
+    The CSV reader takes each line as one field and leaves out the first line
+    of each file in the same scan.  ``_pos`` orders lines as they stand in the
+    export: by file, then the offset of the split that read the line, then the
+    reading order within that split.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    return text.select(
+    text = (spark.read.schema("value string").option("recursiveFileLookup", True)
+            .option("header", True).option("enforceSchema", True)
+            .option("sep", "\u0001").option("quote", "").csv(path))
+    return with_text(text.select(
         F.col("_metadata.file_path").alias("file"),
         F.struct(F.col("_metadata.file_path").alias("file"),
                  F.col("_metadata.file_block_start").alias("block"),
                  F.monotonically_increasing_id().alias("row")).alias("_pos"),
-        F.col("value").alias("line"))
+        F.col("value").alias("line")))
 
 
 def _raw_fields(text_col: str = "text"):
@@ -86,12 +93,10 @@ def malformed_price_lines(lines: DataFrame) -> DataFrame:
 def read_price_files(spark: SparkSession, path: str, numeric: str = "double") -> DataFrame:
     """Read CSV price export files by position, skipping each file's header.
 
-    Files are read as text lines and go through exactly the same header, trim
-    and field rules as a line table, so a bad field is NULL rather than a lost
-    row.
+    Lines go through exactly the same trim and field rules as a line table, so
+    a bad field is NULL rather than a lost row.
     """
-    body = data_lines(read_text_lines(spark, path), order="_pos")
-    return body.select(*type_price_fields(_raw_fields(), numeric))
+    return read_file_lines(spark, path).select(*type_price_fields(_raw_fields(), numeric))
 
 
 # Reference SQL (DuckDB dialect) for the parsing rules, over a view ``price_lines``.

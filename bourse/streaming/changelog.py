@@ -51,7 +51,8 @@ def current_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     snaps = _read(spark, snapshot_dir(path), schema)
     base = _latest_epoch(snaps)
     if base is None:
-        return log
+        empty = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
+        return spark.createDataFrame([], empty) if log is None else log
     recent = snaps.where(F.col("epoch") == base)
     return recent if log is None else recent.unionByName(log.where(F.col("epoch") > base))
 
