@@ -14,9 +14,10 @@ dense place may have more links than its list has room for; so the lists grow to
 the whole component at the end: its members are compared with each other in
 blocks, which spread over tasks, and only counts leave a block.
 
-Once the lists hold hardly any new link, a sample of vectors is compared with all
-others to measure how many links fall inside components; rounds go on while too
-many are missed and links are still found.
+Descent cannot reach a pair of vectors that no list leads to.  So once the lists
+hold hardly any new link, all vectors are put in fresh orders by new projections,
+and every link between two components found there joins them.  This goes on until
+several fresh orders in a row join nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,9 @@ from bourse.session import checkpoint_root
 
 THRESHOLD = 0.98
 LIST_LENGTH, DRAWN_LINKS = 8, 8
-PROJECTION_BITS, START_ORDERS = 48, 3
+# So many orders by projection are searched at a time.
+PROJECTION_BITS, ORDERS = 48, 3
 START_GROUP, HUB_GROUP, BLOCK = 512, 64, 1024
-AUDIT_VECTORS = 200
-WANTED_RECALL = 0.97
 # Lists count as settled once a round adds less than this share to their links.
 SETTLED = 0.01
 
@@ -61,42 +62,36 @@ def _runs(batches, *keys: str):
         yield held
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, space, unit, code`` of all rows.
+    """``vec_id, space, unit`` of all rows.
 
     ``unit`` is the vector at length 1, as bytes; it is NULL for vectors that link
     with nothing: NULL or zero ones, such with NULL or non-finite parts, and those
-    without a label.  ``space`` has the label and the number of dimensions;
-    ``code`` puts similar vectors close together.
+    without a label.  ``space`` has the label and the number of dimensions.
     """
     def run(batches):
-        planes = {}
         for batch in batches:
-            units, spaces, codes = [], [], []
+            units, spaces = [], []
             for label, parts in zip(batch.column("label").to_pylist(), batch.column("embedding"), strict=True):
                 v = np.array(parts.values.to_numpy(zero_copy_only=False), np.float64) if parts.is_valid else np.zeros(0)
                 largest = np.abs(v).max(initial=0)
                 if label is None or not (np.isfinite(v).all() and largest > 0):
                     units.append(None)
                     spaces.append(None)
-                    codes.append(0)
                     continue
                 v = v / largest
                 v /= np.sqrt(v @ v)
-                if len(v) not in planes:
-                    planes[len(v)] = np.random.default_rng(7).standard_normal((PROJECTION_BITS, len(v)))
                 units.append(v.tobytes())
                 spaces.append(f"{label}/{len(v)}")
-                codes.append(int("".join("1" if x > 0 else "0" for x in planes[len(v)] @ v), 2))
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(spaces, pa.string()), pa.array(units, pa.binary()),
-                                              pa.array(codes, pa.int64())], ["vec_id", "space", "unit", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(spaces, pa.string()), pa.array(units, pa.binary())],
+                                             ["vec_id", "space", "unit"])
 
     return vectors.select(F.col("vec_id").cast("long"), "embedding", "label").mapInArrow(
-        run, "vec_id long, space string, unit binary, code long")
+        run, "vec_id long, space string, unit binary")
 
 
 EDGE = "a long, b long, similarity double, draw long"
@@ -155,16 +150,64 @@ def _compared(rows: DataFrame, keys: list[str], group: int, threshold: float) ->
     return rows.mapInArrow(run, EDGE)
 
 
+def _in_order(nodes: DataFrame, turn: int) -> DataFrame:
+    """``space, node, unit`` and the other columns, sorted so that similar vectors lie close together; each turn has another order."""
+    def run(batches):
+        planes = {}
+        for batch in batches:
+            units, places = batch.column("unit"), np.zeros(len(batch), np.int64)
+            sizes = pc.binary_length(units).to_numpy(zero_copy_only=False) // 8
+            for size in np.unique(sizes).tolist():
+                if size not in planes:
+                    planes[size] = np.random.default_rng([turn, size]).standard_normal((size, PROJECTION_BITS))
+                rows = np.flatnonzero(sizes == size)
+                places[rows] = (_matrix(units.take(pa.array(rows))) @ planes[size] > 0) @ (1 << np.arange(PROJECTION_BITS))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], [*batch.schema.names, "place"])
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
+    order = ["space", "place", "node"]
+    return nodes.mapInArrow(run, f"{columns}, place long").repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _first_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs of vectors that lie close together in one of several orders by projection."""
-    found = []
-    for turn in range(START_ORDERS):
-        bits = turn * PROJECTION_BITS // START_ORDERS
-        turned = F.shiftrightunsigned("code", bits) + F.shiftleft(F.col("code").bitwiseAND((1 << bits) - 1), PROJECTION_BITS - bits)
-        rows = nodes.select("space", "node", "unit", F.lit(-1.0).alias("floor"), turned.alias("place"))
-        order = ["space", "place", "node"]
-        found.append(_compared(rows.repartitionByRange(*order).sortWithinPartitions(*order), ["space"], START_GROUP, threshold))
-    return reduce(DataFrame.unionByName, found)
+    rows = nodes.select("space", "node", "unit", F.lit(-1.0).alias("floor"))
+    return reduce(DataFrame.unionByName, (_compared(_in_order(rows, turn), ["space"], START_GROUP, threshold) for turn in range(ORDERS)))
+
+
+def _ties(rows: DataFrame, keys: list[str], group: int, threshold: float) -> DataFrame:
+    """``a, b``: components with a link between them, among the rows of each key, which lie together; long runs are cut into groups."""
+    def run(batches):
+        for table in _runs(batches, *keys):
+            for start in range(0, len(table), group):
+                part = table.slice(start, group)
+                names, component = np.unique(part["component"].to_numpy(), return_inverse=True)
+                if len(names) > 1:
+                    units = _matrix(part["unit"])
+                    first, second = np.nonzero((units @ units.T >= threshold) & (component[:, None] < component))
+                    if len(first):
+                        pairs = np.unique(component[first] * len(names) + component[second])
+                        yield pa.RecordBatch.from_arrays([pa.array(names[pairs // len(names)]), pa.array(names[pairs % len(names)])], ["a", "b"])
+
+    return rows.mapInArrow(run, "a long, b long").distinct()
+
+
+def _joined(components: DataFrame, ties: DataFrame) -> DataFrame:
+    """``node, component`` after ``ties`` between components."""
+    joined = connected_components(ties, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return components.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).checkpoint()
+
+
+def _join_by_fresh_orders(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """``node, component`` once ``ORDERS`` fresh orders by projection show no link between two components."""
+    turn = ORDERS
+    while True:
+        rows = nodes.select("space", "node", "unit").join(components, "node")
+        ties = reduce(DataFrame.unionByName, (_ties(_in_order(rows, turn + i), ["space"], START_GROUP, threshold) for i in range(ORDERS))).checkpoint()
+        if ties.isEmpty():
+            return components
+        components = _joined(components, ties)
+        turn += ORDERS
 
 
 def _shortened(edges: DataFrame, threshold: float) -> DataFrame:
@@ -216,28 +259,6 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
-def audit(nodes: DataFrame, components: DataFrame, threshold: float, sample: int = AUDIT_VECTORS) -> float:
-    """Share of the true links of at most ``sample`` vectors whose two ends are in one component."""
-    named = nodes.join(components, "node", "left").select("node", "space", "unit", F.coalesce("component", "node").alias("component"))
-    chosen = named.orderBy(F.xxhash64("node"), "node").limit(sample).collect()
-
-    def run(batches):
-        for batch in batches:
-            true = same = 0
-            spaces, component, node = (np.array(batch.column(c).to_pylist()) for c in ("space", "component", "node"))
-            for space in {r.space for r in chosen}.intersection(spaces.tolist()):
-                rows = np.flatnonzero(spaces == space)
-                asked = [r for r in chosen if r.space == space]
-                near = np.stack([np.frombuffer(r.unit) for r in asked]) @ _matrix(batch.column("unit").take(pa.array(rows))).T >= threshold
-                near &= np.array([r.node for r in asked])[:, None] != node[rows]
-                true += near.sum()
-                same += (near & (np.array([r.component for r in asked])[:, None] == component[rows])).sum()
-            yield pa.RecordBatch.from_arrays([pa.array([int(true)]), pa.array([int(same)])], ["true", "same"])
-
-    found = named.mapInArrow(run, "true long, same long").agg(F.sum("true"), F.sum("same")).first()
-    return found[1] / found[0] if found[0] else 1.0
-
-
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``.
 
@@ -250,20 +271,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     checkpoint_root(vectors.sparkSession)
     rows = unit_vectors(vectors).withColumn("node", F.xxhash64("space", "unit")).checkpoint()
     nodes = (rows.where("unit IS NOT NULL").groupBy("node").agg(
-        F.first("space").alias("space"), F.first("unit").alias("unit"), F.first("code").alias("code"),
+        F.first("space").alias("space"), F.first("unit").alias("unit"),
         F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_id")).checkpoint())
     edges = _shortened(_first_pairs(nodes, threshold), threshold).checkpoint()
     linked = F.col("similarity") >= threshold
-    recall, before, links = 0.0, -1, edges.where(linked).count()
-    while recall < WANTED_RECALL and links > before:
+    before, links = -1, edges.where(linked).count()
+    while links - before > SETTLED * links:
         before = links
         edges = _descend(edges, nodes, threshold).checkpoint()
         links = edges.where(linked).count()
-        if links - before > SETTLED * links:
-            continue
-        components = connected_components(edges.where(linked), "a", "b")
-        recall = audit(nodes, components, threshold)
-    members = nodes.join(components, "node").select("node", "unit", "copies", "component", "least_id").checkpoint()
+    components = nodes.select("node").join(connected_components(edges.where(linked), "a", "b"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")).checkpoint()
+    components = _join_by_fresh_orders(nodes, components, threshold)
+    several = components.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("component")
+    members = nodes.join(components.join(several, "component"), "node").select("node", "unit", "copies", "component", "least_id").checkpoint()
     named = members.groupBy("component").agg(F.min("least_id").alias("component_id"))
     grouped = members.select("node", "component").join(named, "component").join(_link_counts(members, threshold), "node").select(
         "node", "component_id", "links")

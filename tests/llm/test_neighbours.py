@@ -55,3 +55,19 @@ def test_a_dense_group_larger_than_any_list_stays_whole(spark):
     found = N.near_duplicate_vectors(vectors).toPandas().set_index("vec_id")
     assert (found.component_id.sort_index()[:900] == 0).all()
     assert found.n_links.sort_index().tolist() == [899] * 900 + [0] * 600
+
+
+def test_no_isolated_pair_is_lost_among_many_vectors(spark, monkeypatch):
+    monkeypatch.setattr(N, "START_GROUP", 16)
+    rng = np.random.default_rng(3)
+    units = rng.standard_normal((6000, 64))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    aside = rng.standard_normal((600, 64))
+    aside -= (aside * units[:600]).sum(1)[:, None] * units[:600]
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosine = rng.uniform(0.981, 0.99, 600)[:, None]
+    units = np.concatenate([units, cosine * units[:600] + np.sqrt(1 - cosine ** 2) * aside])
+    vectors = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    found = N.near_duplicate_vectors(vectors).toPandas().set_index("vec_id").sort_index()
+    assert found.component_id.tolist() == [*range(6000), *range(600)]
+    assert found.n_links.tolist() == [1] * 600 + [0] * 5400 + [1] * 600
