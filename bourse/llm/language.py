@@ -1,7 +1,7 @@
 """Language of texts by Bayes' rule over several kinds of evidence.
 
 * Text: likelihood of its byte trigrams under each language, learned from a
-  bounded sample of labelled documents.  A flat distribution competes as the
+  bounded sample of the documents with that label.  A flat distribution competes as the
   language ``und`` and wins for noise and for languages that have no labels.
 * Declared language of the markup, and suffix of the host name: how often each
   goes with each language over the whole input.
@@ -23,7 +23,7 @@ from bourse.llm.batches import texts
 from bourse.operators.joins import bounded_broadcast
 
 UNKNOWN = "und"
-# Documents whose trigrams the text model is learned from, over all languages, and how many make a language.
+# About so many labelled documents of each language are learned from, or all if there are fewer; and how many make a language.
 SAMPLE_DOCS = 4000
 LEAST_DOCS = 5
 TRIGRAM_BITS = 16
@@ -45,32 +45,33 @@ def trigrams(content: bytes) -> np.ndarray:
 def learn_text_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages, ``und`` last, and log probabilities by trigram and language.
 
-    ``labelled`` has ``doc_id, text, lang``.  At most ``sample_docs`` documents,
-    chosen by a hash of their ids, are read; rows without a label are left out.
+    ``labelled`` has ``doc_id, text, lang``.  Of each language about ``sample_docs``
+    documents are read, chosen by a hash of their ids, or all if there are fewer.
+    So a language is known by its own number of documents, however small its share.
+    Rows without a label or an id are left out.
     """
-    chosen = (labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
-    sample = labelled.where("lang IS NOT NULL").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang", "text")
+    docs = F.count(F.lit(1))
+    shares = labelled.groupBy("lang").agg((F.lit(sample_docs) / docs).alias("share"), docs.alias("docs")).where(F.col("docs") >= LEAST_DOCS)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.join(bounded_broadcast(shares.select("lang", "share"), materialize=True), "lang").where(draw < F.col("share")).drop("share")
 
     def count(batches):
-        counts: dict[str, list] = {}
+        counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), texts(batch), strict=True):
-                found = counts.setdefault(lang, [0, np.zeros(1 << TRIGRAM_BITS, np.int64)])
-                found[0] += 1
-                found[1] += np.bincount(trigrams(text.encode()), minlength=1 << TRIGRAM_BITS)
-        yield pa.RecordBatch.from_pydict({"lang": list(counts), "docs": [c[0] for c in counts.values()],
-                                          "trigrams": [c[1].tobytes() for c in counts.values()]},
-                                         pa.schema([("lang", pa.string()), ("docs", pa.int64()), ("trigrams", pa.binary())]))
-
-    total: dict[str, list] = {}
-    for row in sample.repartition(4).mapInArrow(count, "lang string, docs long, trigrams binary").toLocalIterator():
-        found = total.setdefault(row.lang, [0, 0])
-        found[0] += row.docs
-        found[1] = found[1] + np.frombuffer(row.trigrams, np.int64)
-    languages = sorted(lang for lang, (docs, _) in total.items() if docs >= min(LEAST_DOCS, sample_docs))
+                if lang not in counts:
+                    counts[lang] = np.zeros(1 << TRIGRAM_BITS, np.int64)
+                counts[lang] += np.bincount(trigrams(text.encode()), minlength=1 << TRIGRAM_BITS)
+        yield pa.RecordBatch.from_pydict({"lang": list(counts), "trigrams": [c.tobytes() for c in counts.values()]},
+                                         pa.schema([("lang", pa.string()), ("trigrams", pa.binary())]))
+
+    total: dict[str, np.ndarray] = {}
+    for row in sample.repartition(4).mapInArrow(count, "lang string, trigrams binary").toLocalIterator():
+        total[row.lang] = total.get(row.lang, 0) + np.frombuffer(row.trigrams, np.int64)
+    languages = sorted(total)
     flat = np.full(1 << TRIGRAM_BITS, -TRIGRAM_BITS * np.log(2))
-    columns = [np.log((total[k][1] + 0.1) / (total[k][1] + 0.1).sum()) for k in languages]
+    columns = [np.log((total[k] + 0.1) / (total[k] + 0.1).sum()) for k in languages]
     return [*languages, UNKNOWN], np.stack([*columns, flat], 1).astype(np.float32)
 
 

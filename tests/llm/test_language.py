@@ -52,6 +52,15 @@ def test_noise_goes_and_everything_else_stays(spark):
     assert L.drop_unknown_languages(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 300
 
 
+def test_a_language_with_a_small_share_is_known(spark):
+    rng = random.Random(4)
+    langs = ["xa", "yb"] * 1500 + ["zc"] * 6
+    docs = spark.createDataFrame([(i, text(rng, lang, 20), lang, None) for i, lang in enumerate(langs)],
+                                 "doc_id long, text string, lang string, source string")
+    assert L.learn_text_model(docs, 50)[0] == ["xa", "yb", "zc", L.UNKNOWN]
+    assert L.drop_unknown_languages(docs, 50).where("lang = 'zc'").count() == 6
+
+
 def test_page_records(spark):
     pages = spark.createDataFrame([(1, "http://u@www.a.example:80/x", '<HTML dir=x lang="fr"><style>p{}</style>un <b>mot</b>'), (2, None, None)],
                                   "page_id long, url string, html string")
