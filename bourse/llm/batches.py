@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Separators of words: space, tab, line feed, vertical tab, form feed, carriage return.
 # bytes.split() without arguments splits on exactly these.
@@ -37,3 +38,16 @@ def list_column(values, lengths) -> pa.ListArray:
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def small_batches(batches, columns: list[str], most_bytes: int):
+    """The rows of the batches in runs with at most about ``most_bytes`` of text, so memory stays bounded.
+
+    A longer text makes a run of its own.
+    """
+    for batch in batches:
+        sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(False).astype("int64") for c in columns)
+        runs = (sizes.cumsum() // most_bytes).tolist()
+        cuts = [i for i, run in enumerate(runs) if not i or run != runs[i - 1]]
+        for start, end in zip(cuts, [*cuts[1:], len(runs)], strict=True):
+            yield batch.slice(start, end - start)

@@ -15,15 +15,19 @@ from bourse.llm import (
     language,
     language_model,
     licenses,
+    middles,
     neighbours,
     personal_data,
     pieces,
     simhash,
+    syncmers,
     token_files,
+    vector_codes,
     warc,
 )
 from bourse.llm.batches import tokenizer_file
-from bourse.session import run_dir
+from bourse.operators.joins import bounded_broadcast
+from bourse.session import checkpoint_root, run_dir
 from bourse.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -88,3 +92,28 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under the word-pair model and under single words."""
     return language_model.score_documents(read_table(spark, root, "documents"))
+
+
+def syncmer_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited version and to the next document."""
+    return syncmers.compare_with_edits(read_table(spark, root, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        "near_edited", "near_next")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Short code of every usable embedding with its error, and the error of all embeddings of its label."""
+    embeddings = read_table(spark, root, "embeddings")
+    codebooks = vector_codes.learn_codebooks(embeddings)
+    checkpoint_root(spark)
+    coded = vector_codes.encode(embeddings, codebooks, keep=("label",)).checkpoint()
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    return coded.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def fill_in_middle_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle sample of every document, by digest, with the digest of the text restored from it."""
+    return middles.fill_in_middle(read_table(spark, root, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("sample", 256).alias("output_sha256"),
+        F.sha2(middles.restored(), 256).alias("restored_sha256"))
