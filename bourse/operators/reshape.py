@@ -27,10 +27,10 @@ def union_tagged(frames: dict, tag_col: str) -> DataFrame:
     return out
 
 
-def pivot_months(df: DataFrame, keys: list, cell: str, month: str = "month", blank: str = "") -> DataFrame:
-    """Month rows to 12 columns ``1``..``12`` holding ``cell``; an absent month is ``blank``.
+def pivot_months(df: DataFrame, keys: list, cell: str, month: str = "month", blank: str | None = "") -> DataFrame:
+    """Month rows to 12 columns ``1``..``12`` holding ``cell``; an absent month is ``blank`` (None: NULL).
 
     The month values are given up front, so Spark needs no extra pass to find them.
     """
     wide = df.groupBy(*keys).pivot(month, list(range(1, 13))).agg(F.max(cell))
-    return wide.fillna(blank, subset=[str(m) for m in range(1, 13)])
+    return wide if blank is None else wide.fillna(blank, subset=[str(m) for m in range(1, 13)])

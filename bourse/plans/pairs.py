@@ -25,10 +25,12 @@ from bourse.functions.columns import (
     year_range,
 )
 from bourse.operators.first_last import first_last_aggs
+from bourse.operators.nearest import nearest_neighbours
 from bourse.operators.similarity import band_self_join, chebyshev, similarity_self_join
 
 YEAR = 2017
 THRESHOLD = 1.0
+NEAREST = 5
 
 PAIR_MONTH = T.StructType([
     T.StructField("month", T.IntegerType()),
@@ -130,6 +132,16 @@ def similar_pairs_with_gap(monthly: DataFrame, threshold: float = THRESHOLD) ->
                         chebyshev(F.col("values_1"), F.col("values_2")).alias("max_gap"))
 
 
+def nearest_tickers(monthly: DataFrame, k: int = NEAREST) -> DataFrame:
+    """For every full-year ticker the ``k`` others whose changes come closest to its own in all months.
+
+    ``gap`` is the largest difference of any month; equal gaps rank the lesser
+    neighbour first.  Tickers without a similar pair get neighbours too.
+    """
+    q = _qualified_profiles(monthly_profiles(monthly), "full_year", [])
+    return nearest_neighbours(q, "ticker", "values", k).withColumnRenamed("id", "ticker")
+
+
 def similar_pairs_wide(pairs: DataFrame, labels=MONTH_LABELS, columns=MONTH_COLUMNS) -> DataFrame:
     """One row per full-year pair with 12 text cells 'LBL: (x%, y%)', x and y to 2 decimals.
 
@@ -220,6 +232,16 @@ GROUP BY ALL
 """
 
 
+NEAREST_TICKERS_SQL = f"""
+WITH m AS ({MONTHLY_CHANGE_SQL}),
+q AS (SELECT ticker FROM m GROUP BY ticker HAVING count(*) = 12 AND count(*) FILTER (WHERE isfinite(pct_change)) = 12),
+p AS (SELECT a.ticker, b.ticker AS neighbour, max(abs(a.pct_change - b.pct_change)) AS gap
+      FROM m a JOIN m b ON a.month = b.month AND a.ticker <> b.ticker
+      WHERE a.ticker IN (FROM q) AND b.ticker IN (FROM q) GROUP BY ALL)
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY gap, neighbour) AS INTEGER) AS position, neighbour, gap
+FROM p QUALIFY position <= {NEAREST}
+"""
+
 SIMILAR_PAIRS_SQL = _pairs_sql(MONTHLY_CHANGE_SQL, "full_year")
 
 SIMILAR_PAIRS_SAME_MONTHS_SQL = _pairs_sql(MONTHLY_CHANGE_SQL, "same_months")

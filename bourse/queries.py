@@ -15,10 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.plans import analytics, incremental, jobs, pairs, profile, quality, sector_report
+from bourse.plans import analytics, deliveries, history, incremental, jobs, pairs, profile, quality, sector_report
 from bourse.plans import ticker_summary as ts
 from bourse.session import run_dir
-from bourse.sources import files, listing_text, price_text
+from bourse.sources import catalog, files, listing_text, price_text
 from bourse.sources.tables import (
     LISTINGS_SCHEMA,
     read_listing_lines,
@@ -168,6 +168,28 @@ def similar_pairs_by_year(spark: SparkSession, root: str) -> DataFrame:
     return pairs.similar_pairs_by_year(read_quotes(spark, root))
 
 
+def nearest_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """The five tickers whose 2017 monthly changes come closest to each ticker's own."""
+    return pairs.nearest_tickers(pairs.monthly_change(read_quotes(spark, root)))
+
+
+# Whole histories -------------------------------------------------------------
+
+def trend_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a ticker's 50-day average close crosses its 200-day average."""
+    return history.trend_changes(read_quotes(spark, root))
+
+
+def sector_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily index per sector, from 100 on, by the mean move of its tickers."""
+    return history.sector_index(read_quotes(spark, root), read_listings(spark, root))
+
+
+def monthly_change_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and year: its twelve monthly changes side by side."""
+    return history.monthly_change_calendar(read_quotes(spark, root))
+
+
 # Data quality ----------------------------------------------------------------
 
 def dedup_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -340,6 +362,23 @@ def ticker_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
                                                   INCREMENTAL_CUTOFF)
 
 
+def listing_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """What a delivered listing export changes in the stored listing table, which it then replaces."""
+    table = _unique("listings")
+    catalog.save_table(read_listings(spark, root), table)
+    return deliveries.listing_refresh_job(spark, table, read_listing_lines(spark, root), run_dir(spark, "listing_refresh"))
+
+
+def price_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, where the stored prices and their raw export disagree; both are stored as one tagged table."""
+    return deliveries.price_reconciliation_job(read_quotes(spark, root), read_price_lines(spark, root), _unique("price_history"))
+
+
+def report_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sector report figures that changed by price rows delivered since 2018, old beside new."""
+    return deliveries.report_restatement(read_quotes(spark, root), read_listings(spark, root))
+
+
 # Streams over the price feed -------------------------------------------------
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -42,3 +43,17 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def replace_rows(spark: SparkSession, name: str, df: DataFrame, folder: str) -> None:
+    """Make the stored table ``name`` hold exactly the rows of ``df``, in one step.
+
+    The rows are first written whole to ``folder``, a new one of the caller's, and
+    then the table is pointed at it.  Until that moment readers see the old rows,
+    and a run that fails leaves them as they were.  The old files stay in place, so
+    ``df`` may be computed from the table itself, and readers that have begun can end.
+    """
+    columns = spark.table(name).schema.fields
+    df.select(*[F.col(f.name).cast(f.dataType) for f in columns]).write.mode("error").parquet(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)

@@ -23,6 +23,12 @@ def listing_lines_to_rows(lines: DataFrame) -> DataFrame:
     return data_lines(lines).select(*_listing_columns())
 
 
+def delivered_listings(lines: DataFrame) -> DataFrame:
+    """One row per ticker of a listing line table: its line with the greatest ``line_id``."""
+    rows = data_lines(lines).select("line_id", *_listing_columns()).where(F.col("ticker").isNotNull())
+    return last_listing_per_ticker(rows, "line_id")
+
+
 def malformed_listing_lines(lines: DataFrame, expected_fields: int = 5) -> DataFrame:
     """Data lines that do not split into exactly ``expected_fields`` fields."""
     body = data_lines(lines).withColumn("field_count", F.size(csv_fields("text")).cast("int"))
