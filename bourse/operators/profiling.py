@@ -1,6 +1,6 @@
 """Column profiles: missing values, exact distinct counts, repeated keys and table shape.
 
-Each profile is one aggregation pass over the table, turned into one row per
+Most profiles are one aggregation pass over the table, turned into one row per
 column with ``unpivot``, so the work is distributed however wide the table is.
 """
 
@@ -39,9 +39,10 @@ def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: exact number of distinct non-missing values.
 
     Text compares exactly as stored; 0.0 and -0.0 are one value; NaN is missing.
+    Each column is counted by itself and reads nothing but that column.
     """
-    wide = df.agg(*[F.count_distinct(F.when(~missing(df, c), F.col(c))).alias(c) for c in df.columns])
-    return _long_form(wide, table_name, "distinct_count")
+    return union_all([df.where(~missing(df, c)).agg(F.count_distinct(c).alias("distinct_count")).select(
+        F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), "distinct_count") for c in df.columns])
 
 
 def duplicate_rows(df: DataFrame, keys: list) -> DataFrame:

@@ -1,19 +1,26 @@
 """Repeatable subsets: the first rows in a total order, and exact-size resampling.
 
 :func:`resample` draws exactly ``round(N * factor)`` rows with replacement.  It
-never puts all rows through one task: exact copies are collapsed first (so a
-row repeated a million times is one row with a count), distinct rows get
-index intervals from per-bucket running sums, and the drawn indices are
-equi-joined to those intervals.  The draws depend only on the seed and the
-data, never on partitioning.
+never puts all rows through one task: rows are counted by a hash, the number of
+times that each is drawn follows from those counts, and only the rows themselves
+are joined to it.  A row repeated a million times is one row with a count.  The
+draws depend only on the seed and the data, never on partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bourse.session import checkpoint_root
+
+# Rows whose draws are dealt out together.
+BUCKET_ROWS = 1_000_000
+# Copies of one drawn row that a task writes out at a time.
+PART_ROWS = 65_536
 
 
 def _integer_key(df: DataFrame, name: str):
@@ -81,49 +88,59 @@ def round_half_even(x: float) -> int:
     return int(round(x))
 
 
-def index_rows(df: DataFrame, buckets: int = 1024, chunk: int = 65536) -> DataFrame:
-    """Every row of ``df`` with a dense index ``_idx`` in 0..N-1, copies included.
+def _keyed(df: DataFrame) -> DataFrame:
+    """The rows with two hashes over all columns, which tell different rows apart; copies have equal ones."""
+    values = [x for c in df.columns for x in (F.isnull(c), F.col(c))]
+    return df.select("*", F.xxhash64(*values).alias("_key_1"), F.xxhash64(F.lit(1), *values).alias("_key_2"))
+
+
+def _draws(counted: DataFrame, factors: list, seed: int) -> DataFrame:
+    """``_key_1, _key_2, _which, _times``: how often each distinct row is drawn at each factor, if at all.
 
-    The index follows a fixed order of the distinct rows (hash bucket, then all
-    columns), so it does not depend on how the input is partitioned.  Copies of
-    a row share an interval and are interchangeable.
+    The draws of a factor are first split over buckets of rows and then, within
+    each bucket, over its rows, both in proportion to the rows there.  That equals
+    drawing every row by itself, and needs only counts.
     """
-    cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    distinct = distinct.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
-    in_bucket = Window.partitionBy("_b").orderBy(*[F.asc_nulls_first(c) for c in cols]) \
-                      .rowsBetween(Window.unboundedPreceding, -1)
-    distinct = distinct.withColumn("_start_b", F.coalesce(F.sum("_m").over(in_bucket), F.lit(0)))
-    per_bucket = distinct.groupBy("_b").agg(F.sum("_m").alias("_bm"))
-    offsets = per_bucket.withColumn(
-        "_off", F.coalesce(F.sum("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0))).select("_b", "_off")
-    # One row per bucket: the broadcast is bounded by ``buckets`` by construction.
-    placed = distinct.join(F.broadcast(offsets), "_b") \
-                     .withColumn("_start", F.col("_off") + F.col("_start_b"))
-    # Large copy groups are split into chunks before expanding, so no task expands a hot row alone.
-    chunks = placed.withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk))))
-    chunks = chunks.repartition("_b", "_k")
-    idx = chunks.withColumn("_j", F.explode(F.sequence(
-        F.col("_k") * chunk, F.least(F.col("_k") * chunk + chunk, F.col("_m")) - 1)))
-    return idx.select(*cols, (F.col("_start") + F.col("_j")).alias("_idx"))
-
-
-def resample(df: DataFrame, factor: float, seed: int = 42, total: int | None = None) -> DataFrame:
-    """Exactly ``round(N * factor)`` rows drawn independently with replacement.
-
-    Each draw ``i`` picks index ``pmod(xxhash64(seed, i), N)``, so every input
-    row is equally likely and the same seed gives the same multiset of rows.
+    total = counted.agg(F.sum("_rows")).first()[0] or 0
+    buckets = -(-total // BUCKET_ROWS) or 1
+    bucket = F.pmod("_key_1", F.lit(buckets)).alias("_bucket")
+    sizes = np.zeros(buckets, np.int64)
+    for row in counted.groupBy(bucket).agg(F.sum("_rows").alias("n")).collect():
+        sizes[row["_bucket"]] = row["n"]
+    seeds = [[seed, *f.as_integer_ratio()] for f in map(float, factors)]
+    shares = [np.random.default_rng(s).multinomial(round_half_even(total * f), sizes / max(total, 1)) for s, f in zip(seeds, factors)]
+
+    def drawn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_key_1", "_key_2"])
+        number = int(rows["_bucket"].iloc[0])
+        parts = [rows[["_key_1", "_key_2"]].assign(_which=k, _times=np.random.default_rng([*s, number]).multinomial(
+            share[number], rows["_rows"] / sizes[number])) for k, (s, share) in enumerate(zip(seeds, shares))]
+        return pd.concat(parts).query("_times > 0")
+
+    return counted.select("*", bucket).groupBy("_bucket").applyInPandas(drawn, "_key_1 long, _key_2 long, _which int, _times long")
+
+
+def resamples(df: DataFrame, factors: list, seed: int = 42) -> DataFrame:
+    """For each factor exactly ``round(N * factor)`` rows, drawn independently with replacement.
+
+    Returns the columns of ``df`` and ``_which``, the position of the factor.  Every
+    input row is equally likely, and the same seed gives the same rows however they
+    are partitioned.  The rows are scanned once to be counted by hashes, which are
+    small, and once more for the rows themselves, whatever the number of factors.
     """
-    n_rows = df.count() if total is None else total
-    n = round_half_even(n_rows * factor)
-    spark = df.sparkSession
-    if n == 0 or n_rows == 0:
-        return df.limit(0)
-    # About five million draws per partition, whatever the default parallelism.
-    slices = max(spark.sparkContext.defaultParallelism, -(-n // 5_000_000))
-    draws = spark.range(0, n, 1, slices).select(
-        F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id")), F.lit(n_rows)).alias("_idx"))
-    # About two million distinct rows per bucket keeps each running-sum task small.
-    buckets = max(64, -(-n_rows // 2_000_000))
-    return draws.join(index_rows(df, buckets=buckets), "_idx").select(*df.columns)
+    checkpoint_root(df.sparkSession)
+    counted = _keyed(df).groupBy("_key_1", "_key_2").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    draws = _draws(counted, factors, seed).checkpoint()
+    row = F.first(F.struct(*df.columns)).alias("_row")
+    picked = _keyed(df).groupBy("_key_1", "_key_2").agg(row).join(draws, ["_key_1", "_key_2"])
+    picked = picked.withColumn("_part", F.explode(F.sequence(F.lit(0), F.expr(f"(_times - 1) div {PART_ROWS}"))))
+    if not draws.where(F.col("_times") > PART_ROWS).isEmpty():
+        # A row that is drawn very often is written out by several tasks.
+        picked = picked.repartition("_key_1", "_which", "_part")
+    times = F.least(F.lit(PART_ROWS), F.col("_times") - F.col("_part") * PART_ROWS).cast("int")
+    return picked.select("_row.*", "_which", F.explode(F.array_repeat(F.lit(0), times))).drop("col")
+
+
+def resample(df: DataFrame, factor: float, seed: int = 42) -> DataFrame:
+    """Exactly ``round(N * factor)`` rows drawn independently with replacement; see :func:`resamples`."""
+    return resamples(df, [factor], seed).drop("_which")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import profiling
 from bourse.operators.reshape import melt
-from bourse.operators.sampling import head_rows as _head, resample
+from bourse.operators.sampling import head_rows as _head, resample, resamples
 from bourse.sources.tables import QUOTE_COLUMNS, TIMING_SIZE_COLUMNS
 
 # Total order for the arrival-order subset: arrival time, then every other column.
@@ -46,12 +46,8 @@ def resample_rows(quotes: DataFrame, factor: float = 0.5, seed: int = 42) -> Dat
 
 def resample_sizes(quotes: DataFrame, factors=RESAMPLE_FACTORS, seed: int = 42) -> DataFrame:
     """One exact-size resample per factor, labelled ``size_label = factor * 2048``."""
-    total = quotes.count()
-    out = None
-    for f in factors:
-        part = resample(quotes, f, seed, total=total).withColumn("size_label", F.lit(int(f * 2048)))
-        out = part if out is None else out.unionByName(part)
-    return out
+    labels = F.array(*(F.lit(int(f * 2048)) for f in factors))
+    return resamples(quotes, factors, seed).select(*quotes.columns, F.get(labels, "_which").alias("size_label"))
 
 
 def timings_long(timings: DataFrame) -> DataFrame:

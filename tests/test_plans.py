@@ -12,7 +12,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["ticker_summary", "sector_year_report", "ticker_year_stats", "monthly_change",
-                                  "dedup_quotes", "quote_validation"])
+                                  "dedup_quotes", "quote_validation", "top_gainers_with_ties", "top_volume_with_ties",
+                                  "trend_changes", "sector_index"])
 def test_one_fact_scan(spark, sf001, name):
     plan = _plan(getattr(Q, name)(spark, sf001))
     assert plan.count("quotes.parquet]") == 1
@@ -54,3 +55,15 @@ def test_rows_are_pre_aggregated_before_the_first_shuffle(spark, sf001, name):
     nearest = max(i for i, line in enumerate(lines[:scan]) if "Exchange hashpartitioning" in line)
     between = "\n".join(lines[nearest:scan])
     assert "partial_" in between, between
+
+
+def test_distinct_counts_read_each_column_by_itself(spark, sf001):
+    plan = _plan(Q.distinct_counts(spark, sf001))
+    assert "Expand" not in plan
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert len(schemas) == 14 and not any("," in schema for schema in schemas)
+
+
+def test_ties_are_limited_before_the_shuffle(spark, sf001):
+    plan = _plan(Q.top_gainers_with_ties(spark, sf001))
+    assert plan.count("WindowGroupLimit") == 2

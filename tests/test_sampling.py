@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.operators.sampling import index_rows, resample, round_half_even
+from bourse.operators import sampling
+from bourse.operators.sampling import resample, round_half_even
 from bourse.plans import profile
 
 
@@ -47,13 +48,27 @@ def test_small_resamples_round_half_to_even(spark):
     assert resample(df, 0.1).count() == 0
 
 
-def test_index_covers_every_row_once_with_hot_copies(spark):
-    # One made-up row repeated 3000 times beside 100 distinct rows.
-    rows = [(1, "hot")] * 3000 + [(i, "cold") for i in range(100)]
+def test_hot_copies_are_drawn_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "PART_ROWS", 128)
+    monkeypatch.setattr(sampling, "BUCKET_ROWS", 1000)
+    # One made-up row repeated 3000 times beside rows that only differ in where they hold NULL.
+    rows = [(1, "hot")] * 3000 + [(i, None) for i in range(500)] + [(None, str(i)) for i in range(500)]
     df = spark.createDataFrame(rows, "k int, v string")
-    idx = index_rows(df, buckets=4, chunk=128)
-    ids = sorted(r._idx for r in idx.select("_idx").collect())
-    assert ids == list(range(3100))
+    got = _rows(resample(df, 1.5))
+    assert sum(got.values()) == 6000 and set(got) <= set(rows)
+    assert 4300 < got[1, "hot"] < 4700
+    assert 650 < sum(n for (k, _), n in got.items() if k is None) < 850
+
+
+def test_several_resamples_scan_the_rows_twice(spark, sf0001):
+    quotes = spark.read.parquet(f"{sf0001}/quotes.parquet")
+    sizes = profile.resample_sizes(quotes)
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("quotes.parquet]") == 1  # the other scan has counted them already
+    n = quotes.count()
+    assert {r.size_label: r["count"] for r in sizes.groupBy("size_label").count().collect()} == {
+        int(f * 2048): round_half_even(n * f) for f in profile.RESAMPLE_FACTORS}
+    assert _rows(sizes.where("size_label = 1024").drop("size_label")) == _rows(resample(quotes, 0.5))
 
 
 def test_resample_draws_are_roughly_uniform(spark):
@@ -73,8 +88,6 @@ def test_head_rows_is_a_prefix_of_arrival_order(spark, odd):
 
 
 def test_head_rows_cutoff_matches_plain_top_n(spark, odd):
-    from bourse.operators import sampling
-
     quotes = spark.read.parquet(f"{odd}/quotes.parquet")
     order = profile.ARRIVAL_ORDER
     plain = quotes.orderBy(*[F.asc_nulls_first(c) for c in order])
@@ -85,8 +98,6 @@ def test_head_rows_cutoff_matches_plain_top_n(spark, odd):
 
 
 def test_head_rows_refines_a_crowded_key(spark):
-    from bourse.operators import sampling
-
     # Made-up rows: 3000 share one day, 50 others spread out; refinement must still be exact.
     rows = [(i % 7, dt.date(2005, 1, 3)) for i in range(3000)] + [(i, dt.date(2004, 1, 1) + dt.timedelta(days=i)) for i in range(50)]
     df = spark.createDataFrame(rows, "v int, d date")
