@@ -7,6 +7,9 @@ position; every unusable field becomes NULL (see :mod:`bourse.functions.parsing`
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,23 +44,32 @@ def with_text(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", trim_line("line")).where(F.col("text") != "")
 
 
+def _begins_file(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Whether a line is the first of its file, from each line's file and the offset of its split."""
+    before = None
+    for file, split in rows:
+        previous = file.astype("float64").shift()
+        previous.iloc[:1] = before
+        before = file.iloc[-1] if len(file) else before
+        yield (split == 0) & (file != previous)
+
+
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of every file under ``path`` as ``(file, _pos, line, text)``.
 
-    The CSV reader takes each line as one field and leaves out the first line
-    of each file in the same scan.  ``_pos`` orders lines as they stand in the
-    export: by file, then the offset of the split that read the line, then the
-    reading order within that split.
+    The first line of each file is its header, whatever it holds, and is left out
+    in the same scan.  A file may be split over any number of tasks.  ``_pos``
+    orders lines as they stand in the export: by file name, then the offset of the
+    split that read the line, then the reading order within that split.
     """
-    text = (spark.read.schema("value string").option("recursiveFileLookup", True)
-            .option("header", True).option("enforceSchema", True)
-            .option("sep", "\u0001").option("quote", "").csv(path))
-    return with_text(text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_path").alias("file"),
-                 F.col("_metadata.file_block_start").alias("block"),
-                 F.monotonically_increasing_id().alias("row")).alias("_pos"),
-        F.col("value").alias("line")))
+    # Filters on the lines must not run first: the line after a blank first one would pass for the header.
+    begins_file = F.pandas_udf(_begins_file, "boolean").asNondeterministic()
+    split = F.col("_metadata.file_block_start")
+    file = F.col("_metadata.file_path")
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        file.alias("file"), F.struct(file.alias("file"), split.alias("block"), F.monotonically_increasing_id().alias("row")).alias("_pos"),
+        F.col("value").alias("line"), begins_file(F.xxhash64(file), split).alias("_header"))
+    return with_text(text.where(~F.col("_header")).drop("_header"))
 
 
 def _raw_fields(text_col: str = "text"):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.plans import incremental, jobs, ticker_summary
-from bourse.sources import catalog, files
+from bourse.sources import catalog, files, listing_text, price_text
 from bourse.sources.tables import LISTINGS_SCHEMA
 
+LINES_SCHEMA_TEXT = "line_id long, file string, line string"
+
 
 def test_keyed_text_lines(spark, scratch):
     rows = [("AAA", dt.date(2017, 1, 3), dt.date(2017, 12, 29), 50.0, 9.0, 16.0),
@@ -126,3 +129,40 @@ def test_last_listing_line_wins_across_and_within_files(spark, scratch):
     got = {r.ticker: r.sector for r in
            last_listing_per_ticker(read_listing_files(spark, f"{scratch}/listings", with_position=True)).collect()}
     assert got == {"AAA": "Finance", "BBB": "Health"}
+
+
+# Made-up export files with what a header rule can trip over: blank first lines, control characters, only a header.
+ODD_FILES = {
+    "part2.csv": ["", "ticker,open,close,adj_close,low,high,volume,date", "AAA,1,2,3,4,5,6,2016-01-02", "", "AAA,1,2,3,4,5,6,2016-01-03\r"],
+    "part10.csv": ["\u0000ticker,exchange", "\u0000BBB,1,2,3,4,5,6,2016-01-02", "CC\u0001C,\u00012,3,4,5,6,7,2016-01-02", "DDD,9\u0001,8"],
+    "part3.csv": ["   ", "   ", "EEE,1,2,3,4,5,6,2016-01-02"], "part4.csv": ["only,a,header"], "part5.csv": ["", "", ""],
+    "part6.csv": ["header"] + [f"F{i},{i},1,1,1,1,1,2016-01-02" for i in range(300)],
+}
+
+
+@pytest.mark.parametrize("split_bytes", [100, 1_000_000])
+def test_export_files_give_the_rows_of_the_line_table(spark, scratch, split_bytes):
+    for name, lines in ODD_FILES.items():
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write("\n".join(lines))
+    table = spark.createDataFrame([(i, name, line) for name, lines in ODD_FILES.items() for i, line in enumerate(lines)], LINES_SCHEMA_TEXT)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", 10)
+    try:
+        prices = [repr(tuple(r)) for r in price_text.read_price_files(spark, scratch).collect()]
+        listings = [repr(tuple(r)) for r in listing_text.read_listing_files(spark, scratch).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(prices) == sorted(repr(tuple(r)) for r in price_text.price_lines_to_rows(table).collect())
+    assert sorted(listings) == sorted(repr(tuple(r)) for r in listing_text.listing_lines_to_rows(table).collect())
+
+
+def test_inferred_types_of_a_small_file(spark, scratch):
+    # A made-up export with a column of each type, and one that only looks like a number at first.
+    with open(f"{scratch}/unknown.csv", "w") as f:
+        f.write("ticker,volume,close,date,listed,code\nAAA,10,1.5,2016-01-02,true,007\nBBB,,2,2016-01-03,false,x1\n")
+    got = files.read_inferred(spark, scratch)
+    assert dict(got.dtypes) == {"ticker": "string", "volume": "int", "close": "double", "date": "date", "listed": "boolean", "code": "string"}
+    assert [tuple(r)[:3] for r in got.orderBy("ticker").collect()] == [("AAA", 10, 1.5), ("BBB", None, 2.0)]
