@@ -20,20 +20,21 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
 
-from bourse.llm.batches import list_column
+from bourse.llm.batches import list_column, small_batches
 
 BLANK = "▁"
 WORD = re.compile(r" *[^ ]+| +")
 # Code points are below this.
 CHARACTERS = 1 << 21
 # Edges of word lattices that a task keeps for later rows before it starts anew.
-MAX_EDGES = 2_000_000
-# Characters whose words are drawn together.
-SLICE_CHARS = 500_000
+MAX_EDGES = 1_500_000
+# Text whose words are drawn together.
+BATCH_BYTES = 500_000
 # Sequence constants of the SplitMix64 generator.
 STEP, MIX_1, MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -213,6 +214,36 @@ def _mixed(state: np.ndarray) -> np.ndarray:
     return state ^ (state >> np.uint64(31))
 
 
+def _encoded(batches, lattices: Lattices, columns: list[str], seed: int):
+    """Batches of ``columns`` and ``piece_ids``, small ones, so a task holds little text at a time."""
+    for batch in small_batches(batches, ["text"], BATCH_BYTES):
+        texts = batch.column("text").to_pylist()
+        seeds = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in batch.column("doc_id").to_pylist()], np.uint64)
+        ids, lengths = lattices.sample([words_of(t) if t else [] for t in texts], seeds)
+        lists = list_column(ids, lengths)
+        missing = pa.array([t is None for t in texts], pa.bool_())
+        lists = pc.if_else(missing, pa.scalar(None, lists.type), lists)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), lists], [*columns, "piece_ids"])
+
+
+def _decoded(batches, vocabulary: Vocabulary):
+    """The batches with one more column ``text``, spelled by ``piece_ids``."""
+    for batch in batches:
+        lists = batch.column("piece_ids")
+        flat = vocabulary.spelled.take(lists.flatten())
+        content = flat.buffers()[2].to_pybytes() if flat.buffers()[2] else b""
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+        ends = flat.buffers()[1] and np.frombuffer(flat.buffers()[1], np.int64)[ends]
+        texts = [None if null else content[a + 1:b].decode() for null, a, b in
+                 zip(lists.is_null().to_pylist(), ends, ends[1:], strict=False)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
+def _schema(df: DataFrame, columns: list[str]) -> str:
+    kinds = dict(df.dtypes)
+    return ", ".join(f"`{c}` {kinds[c]}" for c in columns)
+
+
 def encode(docs: DataFrame, model: bytes, seed: int = 0, temperature: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, the columns in ``keep``, and ``piece_ids``: one sampled segmentation per document.
 
@@ -220,39 +251,22 @@ def encode(docs: DataFrame, model: bytes, seed: int = 0, temperature: float = 1.
     equal samples.  A NULL text has NULL pieces, an empty text has none.
     """
     columns = ["doc_id", *keep]
-
-    def run(batches):
-        lattices = Lattices(Vocabulary(model, temperature))
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            seeds = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in batch.column("doc_id").to_pylist()], np.uint64)
-            cuts = np.cumsum([len(t or "") for t in texts]) // SLICE_CHARS
-            cuts = [*np.flatnonzero(np.diff(cuts, prepend=-1)), len(texts)]
-            parts = [lattices.sample([words_of(t) if t else [] for t in texts[a:b]], seeds[a:b])
-                     for a, b in zip(cuts, cuts[1:], strict=False)]
-            ids, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
-            lists = list_column(ids, lengths)
-            missing = pa.array([t is None for t in texts], pa.bool_())
-            lists = pa.compute.if_else(missing, pa.scalar(None, lists.type), lists)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), lists], [*columns, "piece_ids"])
-
-    kinds = dict(docs.dtypes)
     return docs.select(*columns, "text").mapInArrow(
-        run, ", ".join(f"`{c}` {kinds[c]}" for c in columns) + ", piece_ids array<int>")
+        lambda batches: _encoded(batches, Lattices(Vocabulary(model, temperature)), columns, seed),
+        _schema(docs, columns) + ", piece_ids array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """The rows with one more column ``text``, spelled by ``piece_ids``; NULL pieces give a NULL text."""
+    return encoded.mapInArrow(lambda batches: _decoded(batches, Vocabulary(model)), _schema(encoded, encoded.columns) + ", text string")
+
+
+def encode_and_decode(docs: DataFrame, model: bytes, seed: int = 0, temperature: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``decode`` of ``encode`` in one step, so a task needs a single worker with one vocabulary."""
+    columns = ["doc_id", *keep]
+
     def run(batches):
-        spelled = Vocabulary(model).spelled
-        for batch in batches:
-            lists = batch.column("piece_ids")
-            flat = spelled.take(lists.flatten())
-            content = flat.buffers()[2].to_pybytes() if flat.buffers()[2] else b""
-            ends = np.concatenate([[0], np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy())])
-            ends = flat.buffers()[1] and np.frombuffer(flat.buffers()[1], np.int64)[ends]
-            texts = [None if null else content[a + 1:b].decode() for null, a, b in
-                     zip(lists.is_null().to_pylist(), ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
-
-    return encoded.mapInArrow(run, ", ".join(f"`{c}` {t}" for c, t in encoded.dtypes) + ", text string")
+        vocabulary = Vocabulary(model, temperature)
+        yield from _decoded(_encoded(batches, Lattices(vocabulary), columns, seed), vocabulary)
+
+    return docs.select(*columns, "text").mapInArrow(run, _schema(docs, columns) + ", piece_ids array<int>, text string")

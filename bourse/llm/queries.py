@@ -36,8 +36,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document as sampled SentencePiece ids, and the text that these spell."""
-    model = tokenizer_file(PIECE_MODEL)
-    return pieces.decode(pieces.encode(read_table(spark, root, "documents"), model), model)
+    return pieces.encode_and_decode(read_table(spark, root, "documents"), tokenizer_file(PIECE_MODEL))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

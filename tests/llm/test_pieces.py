@@ -26,6 +26,7 @@ def test_every_text_comes_back(spark, model):
     encoded = P.encode(docs, model)
     got = P.decode(encoded, model).collect()
     assert [(r.doc_id, r.text) for r in got] == [r[:2] for r in rows]
+    assert P.encode_and_decode(docs, model).collect() == got
     again = {r.doc_id: r.piece_ids for r in P.encode(docs.repartition(7), model).collect()}
     assert all(again[r.doc_id] == r.piece_ids for r in got)
     other = P.encode(docs, model, seed=1).collect()
