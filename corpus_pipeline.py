@@ -37,8 +37,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def training_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sampled piece ids of each document, and the text that they spell."""
-    model = tokenizer_file(PIECE_MODEL)
-    return pieces.decode(pieces.encode(docs, model, keep=("lang", "source")), model)
+    return pieces.encode_and_decode(docs, tokenizer_file(PIECE_MODEL), keep=("lang", "source"))
 
 
 STAGES = [
