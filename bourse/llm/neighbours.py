@@ -16,8 +16,9 @@ blocks, which spread over tasks, and only counts leave a block.
 
 Descent cannot reach a pair of vectors that no list leads to.  So once the lists
 hold hardly any new link, all vectors are put in fresh orders by new projections,
-and every link between two components found there joins them.  This goes on until
-several fresh orders in a row join nothing.
+and every link between two components found there joins them.  Recall is audited
+on the way: some vectors get a made-up partner just within the threshold, and the
+share of these pairs that an order shows tells how many orders are enough.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ LIST_LENGTH, DRAWN_LINKS = 8, 8
 # So many orders by projection are searched at a time.
 PROJECTION_BITS, ORDERS = 48, 3
 START_GROUP, HUB_GROUP, BLOCK = 512, 64, 1024
+# Vectors of either kind, in dense places and elsewhere, on which the search for links between components is measured.
+CONTROLS = 500
+# The search ends once no more links than this are expected to be unseen.
+MOST_UNSEEN = 0.01
 # Lists count as settled once a round adds less than this share to their links.
 SETTLED = 0.01
 
@@ -198,16 +203,60 @@ def _joined(components: DataFrame, ties: DataFrame) -> DataFrame:
     return components.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).checkpoint()
 
 
+def _controls(rows: DataFrame, threshold: float) -> DataFrame:
+    """Made-up partners for some vectors, each linked with its vector by just the threshold and a component of its own.
+
+    ``dense`` marks those whose vector is in a large component.
+    """
+    def run(batches):
+        for batch in batches:
+            units = []
+            for node, unit in zip(batch.column("node").to_pylist(), batch.column("unit").to_pylist(), strict=True):
+                own = np.frombuffer(unit)
+                aside = np.random.default_rng(abs(node)).standard_normal(len(own))
+                aside -= (aside @ own) * own
+                length = np.sqrt(aside @ aside)
+                least = min(threshold + 1e-9, 1.0)
+                units.append((least * own + np.sqrt(1 - least**2) / length * aside if len(own) > 1 else own).tobytes())
+            yield batch.set_column(batch.schema.get_field_index("unit"), "unit", pa.array(units, pa.binary()))
+
+    sizes = rows.groupBy("component").agg((F.count(F.lit(1)) > LIST_LENGTH + DRAWN_LINKS).alias("dense"))
+    drawn = [rows.join(sizes.where(F.col("dense") == dense), "component").orderBy(F.hash("node"), "node").limit(CONTROLS) for dense in (True, False)]
+    names = F.xxhash64("node", F.lit("control"))
+    return reduce(DataFrame.unionByName, drawn).select("space", "node", "unit", "dense").mapInArrow(
+        run, "space string, node long, unit binary, dense boolean").select("space", names.alias("node"), "unit", names.alias("component"), "dense").checkpoint()
+
+
 def _join_by_fresh_orders(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """``node, component`` once ``ORDERS`` fresh orders by projection show no link between two components."""
-    turn = ORDERS
-    while True:
-        rows = nodes.select("space", "node", "unit").join(components, "node")
-        ties = reduce(DataFrame.unionByName, (_ties(_in_order(rows, turn + i), ["space"], START_GROUP, threshold) for i in range(ORDERS))).checkpoint()
-        if ties.isEmpty():
-            return components
-        components = _joined(components, ties)
-        turn += ORDERS
+    """``node, component`` once fresh orders by projection have most likely shown every link between two components.
+
+    How likely an order shows a link is measured on the controls, which take part
+    in it.  From that, and from the number of components with links, follows how
+    many links can be expected to be still unseen after so many orders.
+    """
+    rows = nodes.select("space", "node", "unit")
+    controls = _controls(rows.join(components, "node"), threshold)
+    planted = {r.dense: r["count"] for r in controls.groupBy("dense").count().collect()}
+    seen, searches = dict.fromkeys(planted, 0), 0
+    while planted:
+        searches += 1
+        placed = rows.join(components, "node").unionByName(controls.drop("dense"))
+        orders = (_in_order(placed, searches * ORDERS + i) for i in range(ORDERS))
+        ties = reduce(DataFrame.unionByName, (_ties(order, ["space"], START_GROUP, threshold) for order in orders)).checkpoint()
+        control = controls.select("component", "dense")
+        met = reduce(DataFrame.unionByName, (ties.join(control, ties[end] == control.component).select("component", "dense") for end in ("a", "b")))
+        for r in met.distinct().groupBy("dense").count().collect():
+            seen[r.dense] += r["count"]
+        names = control.select("component")
+        ties = ties.join(names, ties.a == names.component, "left_anti").join(names, ties.b == names.component, "left_anti")
+        if not ties.isEmpty():
+            components = _joined(components, ties)
+            continue
+        missed = max(1 - seen[dense] / (n * searches) for dense, n in planted.items())
+        linked = components.groupBy("component").count().where("count > 1").count()
+        if (linked + 1) * missed**searches <= MOST_UNSEEN:
+            break
+    return components
 
 
 def _shortened(edges: DataFrame, threshold: float) -> DataFrame:

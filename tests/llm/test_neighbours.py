@@ -71,3 +71,26 @@ def test_no_isolated_pair_is_lost_among_many_vectors(spark, monkeypatch):
     found = N.near_duplicate_vectors(vectors).toPandas().set_index("vec_id").sort_index()
     assert found.component_id.tolist() == [*range(6000), *range(600)]
     assert found.n_links.tolist() == [1] * 600 + [0] * 5400 + [1] * 600
+
+
+def test_dense_groups_joined_by_a_single_link_are_one(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for label in range(12):
+        # Two made-up groups around a and b, each within a cone, and one vector of each on the way to the other.
+        a, aside = np.linalg.qr(rng.standard_normal((48, 2)))[0].T
+
+        def at(angle, a=a, aside=aside):
+            return np.cos(angle) * a + np.sin(angle) * aside
+
+        for centre in (at(0), at(0.55)):
+            near = rng.standard_normal((300, 48))
+            near /= np.linalg.norm(near, axis=1)[:, None]
+            rows += [(v, label) for v in centre + 0.07 * near]
+        rows += [(at(0.18), label), (at(0.37), label)]
+    vectors = spark.createDataFrame([(k, v.tolist(), label) for k, (v, label) in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    units = np.array([v / np.linalg.norm(v) for v, _ in rows[:602]])
+    between = (units[:300] @ units[300:600].T >= N.THRESHOLD).sum()
+    assert between == 0 and units[600] @ units[601] >= N.THRESHOLD
+    found = N.near_duplicate_vectors(vectors).toPandas().set_index("vec_id").sort_index()
+    assert found.component_id.tolist() == [602 * (k // 602) for k in range(len(rows))]
