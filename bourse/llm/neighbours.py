@@ -234,29 +234,28 @@ def _join_by_fresh_orders(nodes: DataFrame, components: DataFrame, threshold: fl
     in it.  From that, and from the number of components with links, follows how
     many links can be expected to be still unseen after so many orders.
     """
-    rows = nodes.select("space", "node", "unit")
-    controls = _controls(rows.join(components, "node"), threshold)
+    rows = nodes.select("space", "node", "unit").join(components, "node")
+    controls = _controls(rows, threshold)
     planted = {r.dense: r["count"] for r in controls.groupBy("dense").count().collect()}
-    seen, searches = dict.fromkeys(planted, 0), 0
-    while planted:
-        searches += 1
-        placed = rows.join(components, "node").unionByName(controls.drop("dense"))
-        orders = (_in_order(placed, searches * ORDERS + i) for i in range(ORDERS))
-        ties = reduce(DataFrame.unionByName, (_ties(order, ["space"], START_GROUP, threshold) for order in orders)).checkpoint()
-        control = controls.select("component", "dense")
-        met = reduce(DataFrame.unionByName, (ties.join(control, ties[end] == control.component).select("component", "dense") for end in ("a", "b")))
-        for r in met.distinct().groupBy("dense").count().collect():
+    if not planted:
+        return components
+    placed = rows.unionByName(controls.drop("dense")).checkpoint()
+    control = F.broadcast(controls.select("component", "dense"))  # at most CONTROLS of either kind
+    linked = components.groupBy("component").count().where("count > 1").count()
+    seen, found = dict.fromkeys(planted, 0), []
+    while True:
+        orders = (_in_order(placed, (len(found) + 1) * ORDERS + i) for i in range(ORDERS))
+        ties = reduce(DataFrame.unionByName, (_ties(order, ["space"], START_GROUP, threshold) for order in orders)).distinct().checkpoint()
+        ends = ties.select(F.explode(F.array("a", "b")).alias("component")).distinct()
+        for r in ends.join(control, "component").groupBy("dense").count().collect():
             seen[r.dense] += r["count"]
-        names = control.select("component")
-        ties = ties.join(names, ties.a == names.component, "left_anti").join(names, ties.b == names.component, "left_anti")
-        if not ties.isEmpty():
-            components = _joined(components, ties)
-            continue
-        missed = max(1 - seen[dense] / (n * searches) for dense, n in planted.items())
-        linked = components.groupBy("component").count().where("count > 1").count()
-        if (linked + 1) * missed**searches <= MOST_UNSEEN:
+        found.append(ties.join(control, ties.a == control.component, "left_anti").join(control, ties.b == control.component, "left_anti"))
+        linked += found[-1].count()
+        missed = max(1 - seen[dense] / (n * len(found)) for dense, n in planted.items())
+        if (linked + 1) * missed**len(found) <= MOST_UNSEEN:
             break
-    return components
+    ties = reduce(DataFrame.unionByName, found)
+    return components if ties.isEmpty() else _joined(components, ties)
 
 
 def _shortened(edges: DataFrame, threshold: float) -> DataFrame:
