@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.plans import analytics, deliveries, history, incremental, jobs, pairs, profile, quality, sector_report
+from bourse.plans import adjustments, analytics, deliveries, history, incremental, jobs, pairs, profile, quality, sector_report
 from bourse.plans import ticker_summary as ts
 from bourse.session import run_dir
 from bourse.sources import catalog, files, listing_text, price_text
@@ -190,6 +190,27 @@ def monthly_change_calendar(spark: SparkSession, root: str) -> DataFrame:
     return history.monthly_change_calendar(read_quotes(spark, root))
 
 
+def quote_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of market days on which a ticker has no usable close."""
+    return history.quote_gaps(read_quotes(spark, root))
+
+
+def market_beta(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: volatility of its daily moves, and their beta and correlation with the market's."""
+    return history.market_beta(read_quotes(spark, root))
+
+
+def price_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of each price with the time in which it was current, stored as a table."""
+    return catalog.save_table(adjustments.price_versions(read_quotes(spark, root)), _unique("price_versions"))
+
+
+def adjusted_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closes adjusted for splits and dividends, stored as a table; unusable actions are written apart."""
+    return adjustments.adjusted_history_job(read_quotes(spark, root), read_table(spark, root, "corporate_actions"),
+                                            _unique("adjusted_history"), run_dir(spark, "unusable_actions"))
+
+
 # Data quality ----------------------------------------------------------------
 
 def dedup_quotes(spark: SparkSession, root: str) -> DataFrame:
