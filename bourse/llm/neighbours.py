@@ -155,29 +155,34 @@ def _compared(rows: DataFrame, keys: list[str], group: int, threshold: float) ->
     return rows.mapInArrow(run, EDGE)
 
 
-def _in_order(nodes: DataFrame, turn: int) -> DataFrame:
-    """``space, node, unit`` and the other columns, sorted so that similar vectors lie close together; each turn has another order."""
+def _in_orders(nodes: DataFrame, turns: range) -> DataFrame:
+    """The rows once for each ``turn``, sorted so that similar vectors lie close together; each turn has another order."""
     def run(batches):
         planes = {}
         for batch in batches:
-            units, places = batch.column("unit"), np.zeros(len(batch), np.int64)
+            units = batch.column("unit")
             sizes = pc.binary_length(units).to_numpy(zero_copy_only=False) // 8
+            places = np.zeros((len(turns), len(batch)), np.int64)
             for size in np.unique(sizes).tolist():
-                if size not in planes:
-                    planes[size] = np.random.default_rng([turn, size]).standard_normal((size, PROJECTION_BITS))
                 rows = np.flatnonzero(sizes == size)
-                places[rows] = (_matrix(units.take(pa.array(rows))) @ planes[size] > 0) @ (1 << np.arange(PROJECTION_BITS))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], [*batch.schema.names, "place"])
+                matrix = _matrix(units.take(pa.array(rows)))
+                for k, turn in enumerate(turns):
+                    if (turn, size) not in planes:
+                        planes[turn, size] = np.random.default_rng([turn, size]).standard_normal((size, PROJECTION_BITS))
+                    places[k, rows] = (matrix @ planes[turn, size] > 0) @ (1 << np.arange(PROJECTION_BITS))
+            for turn, place in zip(turns, places, strict=True):
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place), pa.array(np.full(len(batch), turn))],
+                                                 [*batch.schema.names, "place", "turn"])
 
     columns = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
-    order = ["space", "place", "node"]
-    return nodes.mapInArrow(run, f"{columns}, place long").repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["turn", "space", "place", "node"]
+    return nodes.mapInArrow(run, f"{columns}, place long, turn long").repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _first_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs of vectors that lie close together in one of several orders by projection."""
     rows = nodes.select("space", "node", "unit", F.lit(-1.0).alias("floor"))
-    return reduce(DataFrame.unionByName, (_compared(_in_order(rows, turn), ["space"], START_GROUP, threshold) for turn in range(ORDERS)))
+    return _compared(_in_orders(rows, range(ORDERS)), ["turn", "space"], START_GROUP, threshold)
 
 
 def _ties(rows: DataFrame, keys: list[str], group: int, threshold: float) -> DataFrame:
@@ -244,8 +249,8 @@ def _join_by_fresh_orders(nodes: DataFrame, components: DataFrame, threshold: fl
     linked = components.groupBy("component").count().where("count > 1").count()
     seen, found = dict.fromkeys(planted, 0), []
     while True:
-        orders = (_in_order(placed, (len(found) + 1) * ORDERS + i) for i in range(ORDERS))
-        ties = reduce(DataFrame.unionByName, (_ties(order, ["space"], START_GROUP, threshold) for order in orders)).distinct().checkpoint()
+        first = (len(found) + 1) * ORDERS
+        ties = _ties(_in_orders(placed, range(first, first + ORDERS)), ["turn", "space"], START_GROUP, threshold).checkpoint()
         ends = ties.select(F.explode(F.array("a", "b")).alias("component")).distinct()
         for r in ends.join(control, "component").groupBy("dense").count().collect():
             seen[r.dense] += r["count"]
