@@ -160,6 +160,14 @@ def similar_pairs_table_job(spark: SparkSession, prices_table: str, result_table
     return catalog.read_table(spark, result_table)
 
 
+def similar_companies_job(prices: DataFrame, listings: DataFrame, output_dir: str,
+                          year: int = pairs.YEAR, threshold: float = pairs.THRESHOLD) -> str:
+    """Job 3 for companies: one tab-separated line per similar pair, months as JSON."""
+    monthly = pairs.company_monthly_change(prices, listings, year)
+    files.write_tsv(pairs.similar_companies(monthly, threshold), output_dir)
+    return output_dir
+
+
 # Preparation jobs -------------------------------------------------------------
 
 def resample_sizes_job(quotes: DataFrame, output_dir: str, factors=profile.RESAMPLE_FACTORS,

@@ -25,6 +25,7 @@ from bourse.functions.columns import (
     year_range,
 )
 from bourse.operators.first_last import first_last_aggs
+from bourse.operators.joins import lookup_join
 from bourse.operators.nearest import nearest_neighbours
 from bourse.operators.similarity import band_self_join, chebyshev, similarity_self_join
 
@@ -59,6 +60,26 @@ def monthly_change_all_years(prices: DataFrame) -> DataFrame:
     return _monthly(rows, ["ticker", "year", "month"])
 
 
+def company_monthly_change(prices: DataFrame, listings: DataFrame, year: int = YEAR) -> DataFrame:
+    """Per (company, month) of ``year``: change from the sum of its tickers' first closes to that of their last.
+
+    A company is a listed name exactly as stored; tickers count in the months in
+    which they are quoted.  Repeated listings count once.
+    """
+    rows = prices.where(year_range("date", year, year) & usable("ticker", "date", "close", doubles=("close",)))
+    per_ticker = rows.groupBy("ticker", F.month("date").alias("month")).agg(*first_last_aggs("date", "close"))
+    names = listings.where("name IS NOT NULL").select("ticker", F.col("name").alias("company")).distinct()
+    sums = lookup_join(per_ticker, names, "ticker").groupBy("company", "month").agg(
+        F.sum("_first.v").alias("first"), F.sum("_last.v").alias("last"))
+    return sums.select("company", "month", pct_change("first", "last").alias("pct_change"))
+
+
+def similar_companies(monthly: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Pairs of companies within ``threshold`` in all twelve months, as :func:`similar_pairs` finds tickers."""
+    pairs = similar_pairs(monthly.withColumnRenamed("company", "ticker"), threshold)
+    return pairs.withColumnsRenamed({"ticker_1": "company_1", "ticker_2": "company_2"})
+
+
 def monthly_profiles(monthly: DataFrame, keys: tuple = ("ticker",)) -> DataFrame:
     """Per ticker, its monthly changes in month order (at most 12 elements each).
 
@@ -232,6 +253,13 @@ GROUP BY ALL
 """
 
 
+SIMILAR_COMPANIES_SQL = "SELECT ticker_1 AS company_1, ticker_2 AS company_2, months FROM (" + _pairs_sql(f"""
+SELECT name AS ticker, month, (sum(ends.close) - sum(starts.close)) / nullif(sum(starts.close), 0) * 100 AS pct_change
+FROM (SELECT ticker, CAST(month(date) AS INTEGER) AS month, min({{'date': date, 'close': close}}) AS starts, max({{'date': date, 'close': close}}) AS ends
+      FROM quotes WHERE year(date) = {YEAR} AND close IS NOT NULL AND NOT isnan(close) GROUP BY ALL)
+JOIN (SELECT DISTINCT ticker, name FROM listings) USING (ticker) GROUP BY name, month""", "full_year") + ")"
+
+
 NEAREST_TICKERS_SQL = f"""
 WITH m AS ({MONTHLY_CHANGE_SQL}),
 q AS (SELECT ticker FROM m GROUP BY ticker HAVING count(*) = 12 AND count(*) FILTER (WHERE isfinite(pct_change)) = 12),

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.plans import adjustments, analytics, deliveries, history, incremental, jobs, pairs, profile, quality, sector_report
+from bourse.plans import adjustments, analytics, deliveries, history, incremental, jobs, momentum, pairs, profile, quality, sector_report
 from bourse.plans import ticker_summary as ts
 from bourse.session import run_dir
 from bourse.sources import catalog, files, listing_text, price_text
@@ -211,6 +211,11 @@ def adjusted_history_job(spark: SparkSession, root: str) -> DataFrame:
                                             _unique("adjusted_history"), run_dir(spark, "unusable_actions"))
 
 
+def momentum_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly results of holding the tenth of tickers that rose most over a year; the held tickers are written apart."""
+    return momentum.momentum_backtest_job(read_quotes(spark, root), run_dir(spark, "momentum_held"))
+
+
 # Data quality ----------------------------------------------------------------
 
 def dedup_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -354,6 +359,12 @@ def similar_pairs_table_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.similar_pairs_table_job(spark, "quotes", _session_table(spark, "similar_pairs_result"))
 
 
+def similar_companies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of companies whose 2017 months move together, written as text and read back."""
+    path = jobs.similar_companies_job(read_quotes(spark, root), read_listings(spark, root), run_dir(spark, "similar_companies"))
+    return jobs.read_pairs_report(spark, path).withColumnsRenamed({"ticker_1": "company_1", "ticker_2": "company_2"})
+
+
 def resample_sizes_job(spark: SparkSession, root: str) -> DataFrame:
     """Resampled copies at 0.125, 0.25, 0.5 and 2 times the rows, written as CSV, read back."""
     path = run_dir(spark, "resamples")
