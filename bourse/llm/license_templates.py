@@ -52,10 +52,12 @@ License. You may obtain a copy of the License at http://www.apache.org/licenses/
 applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
 WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""),
-    *((f"GPL-{version}.0-or-later", f"""
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version.""") for version in (2, 3)),
+    *((f"{license_id}-or-later", f"""
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
+License as published by the Free Software Foundation, either version {license_id.split("-")[1].removesuffix(".0")} of the
+License, or (at your option) any later version.""") for license_id, name in [
+        ("GPL-2.0", "General"), ("GPL-3.0", "General"), ("LGPL-2.1", "Lesser General"), ("LGPL-3.0", "Lesser General"),
+        ("AGPL-3.0", "Affero General")]),
     ("MPL-2.0", """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),

@@ -27,8 +27,10 @@ from bourse.llm.license_templates import TEMPLATES
 FINGERPRINT_WORDS = 3
 # A run of WINDOW + FINGERPRINT_WORDS - 1 unchanged words always holds a fingerprint.
 WINDOW = 4
-# Up to 12 words must all be there: the one that differs may name another license.
+# A short template must be there up to one word in 12: what differs may name another license.
 MIN_COVERAGE = 0.92
+# Templates of so many words also count in part.
+LONG_WORDS, LONG_COVERAGE = 30, 0.5
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -42,8 +44,11 @@ def aligned(template: list[int], words: list[int], at: int, band: int) -> tuple[
     nothing = (0, -1)
     row = {}
     for i, wanted in enumerate(template):
+        near = range(max(0, at + i - band), min(len(words), at + i + band + 1))
+        if not near:  # before the first word or after the last
+            continue
         above, row, left = row, {}, nothing
-        for j in range(max(0, at + i - band), min(len(words), at + i + band + 1)):
+        for j in near:
             best = max(left, above.get(j, nothing))
             if words[j] == wanted:
                 matched, first = above.get(j - 1, nothing)
@@ -67,8 +72,10 @@ class LicenseIndex:
                 raise ValueError(f"a license notice needs {FINGERPRINT_WORDS} words at least: {text!r}")
             self.templates.append((license_id, words))
         self.places: dict[int, list[tuple[int, int]]] = {}
+        self.sequences: list[set[int]] = []
         for number, (_, words) in enumerate(self.templates):
             keys = self._keys(np.array(words))
+            self.sequences.append(set(keys.tolist()))
             hashes = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             windows = range(max(1, len(keys) - WINDOW + 1))
             for offset in sorted({start + int(hashes[start:start + WINDOW].argmin()) for start in windows}):
@@ -84,7 +91,9 @@ class LicenseIndex:
     def notices(self, text: str) -> list[tuple[str, int, int, int, int]]:
         """``(license_id, start, end, matched words, template words)`` in text order.
 
-        Of notices that overlap, the one with the most matched words counts.
+        Of notices that overlap, the one with the most three-word sequences of its template
+        counts, and among equals the most complete one.  Where only parts of notices are there
+        and say equally much for several licenses, each of these is reported.
         """
         found = _WORD.findall(text)
         if len(found) < FINGERPRINT_WORDS:
@@ -101,23 +110,30 @@ class LicenseIndex:
             band = 1 + len(template) // 8
             low = max(0, at - band)
             matched, first, last = aligned(template, numbers[low:at + len(template) + band], at - low, band)
-            if matched >= MIN_COVERAGE * len(template):
-                passages.add((-matched, len(template), low + first, low + last, license_id))
-        kept: list[tuple] = []  # in text order, without overlaps
-        for matched, length, first, last, license_id in sorted(passages):
-            i = bisect_left(kept, (first,))
-            if (i == 0 or kept[i - 1][1] < first) and (i == len(kept) or kept[i][0] > last):
-                kept.insert(i, (first, last, license_id, -matched, length))
+            if matched >= (LONG_COVERAGE if len(template) >= LONG_WORDS else MIN_COVERAGE) * len(template):
+                first, last = low + first, low + last
+                sequences = len(self.sequences[number].intersection(keys[first:last - 1].tolist()))
+                passages.add((-sequences, -matched / len(template), first, last, license_id, matched, len(template)))
+        kept: list[tuple[int, int, list[tuple]]] = []  # passages in text order, without overlaps, with their notices
+        for passage in sorted(passages):
+            first, last, license_id = passage[2:5]
+            i = bisect_left(kept, first, key=lambda k: k[1])  # the first one that does not end before this
+            if i == len(kept) or kept[i][0] > last:
+                kept.insert(i, (first, last, [passage]))
+            elif passage[0] == kept[i][2][0][0] and -kept[i][2][0][1] < MIN_COVERAGE and license_id not in [p[4] for p in kept[i][2]]:
+                kept[i][2].append(passage)
         if not kept:
             return []
         spans = [m.span() for m in _WORD.finditer(text)]
-        return [(license_id, spans[first][0], spans[last][1], matched, length) for first, last, license_id, matched, length in kept]
+        return [(license_id, spans[first][0], spans[last][1], matched, length)
+                for _, _, notices in kept for _, _, first, last, license_id, matched, length in notices]
 
 
 def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``doc_id, license_id, start_char, end_char, matched_words, coverage``: one row per notice.
 
-    ``coverage`` is the share of the template's words that the passage holds.  Empty
+    ``coverage`` is the share of the template's words that the passage holds: nearly
+    all for short statements, half or more for long notices.  Empty
     and NULL texts hold no notice; repeated rows give repeated results.
     """
     index = LicenseIndex(templates)

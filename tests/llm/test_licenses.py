@@ -53,6 +53,25 @@ def test_edited_notices_report_their_coverage():
     assert [n[0] for n in index.notices("İ. Released under the MIT License. All rights reserved. " * 500)] == ["MIT", "LicenseRef-all-rights-reserved"] * 500
 
 
+def test_parts_of_long_notices():
+    rng, index, notices = random.Random(4), L.LicenseIndex(TEMPLATES), dict(NOTICES)
+    mit = notices["MIT"][:notices["MIT"].index("The above copyright")]
+    (found,) = index.notices(f"{filler(rng, 9)} {mit} {filler(rng, 9)}")
+    assert found[0] == "MIT" and 0.7 < found[3] / found[4] < 0.8
+    for license_id, text in NOTICES:
+        words = text.split()
+        if len(words) >= 50:
+            found = index.notices(" ".join(words[:len(words) * 85 // 100]))
+            assert license_id in [n[0] for n in found] and all(n[3] / n[4] < 0.95 for n in found)
+    cut = notices["BSD-3-Clause"][:notices["BSD-3-Clause"].index("may be used")]
+    assert [n[0] for n in index.notices(cut)] == ["BSD-3-Clause"]
+    # Nothing in the first half tells the two apart; the whole shorter one is itself.
+    half = notices["BSD-3-Clause"][:notices["BSD-3-Clause"].index("and/or other materials")]
+    assert [n[0] for n in index.notices(half)] == ["BSD-2-Clause", "BSD-3-Clause"]
+    assert [n[0] for n in index.notices(notices["BSD-2-Clause"])] == ["BSD-2-Clause"]
+    assert [n[0] for n in index.notices(notices["AGPL-3.0-or-later"])] == ["AGPL-3.0-or-later"]
+
+
 def test_odd_rows(spark):
     rows = [(1, "x\nLicensed under CC BY-NC 4.0.\ny", "a"), (2, None, "b"), (3, "", None), (None, "All rights reserved", "c"), (4, "no notice here", "d")]
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, license_id string")
