@@ -5,16 +5,18 @@ Cut into ``e + 1`` pieces, at least one piece then occurs unchanged.  So one
 automaton over all pieces reads each document once, and only the surroundings
 of exact piece hits are compared, by Myers' bit-parallel edit distance.
 
-Letter case and the kind of white space do not count as edits.
+Letter case and the kind of white space do not count as edits.  Items of a few
+characters must occur unchanged and as whole words.
 
 Benchmarks are cut into blocks of bounded size.  Each block is one more pass
-over the documents, so a benchmark of any size works without a large broadcast.
+over the documents, and only one block is in memory at a time.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -22,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.batches import texts
+from bourse.session import run_dir
 
 # One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 16
-# Shorter items are everyday phrases, whose presence shows no leak.
-MIN_ITEM_CHARS = 20
+# Shorter items count only unchanged.  They may be everyday phrases, so they alone are no reason to drop a document.
+SHORT_ITEM_CHARS = 20
 # Expected characters of benchmark text that one pass holds in each task.
 BLOCK_CHARS = 4_000_000
 
@@ -41,32 +44,52 @@ def folded(text: str) -> str:
     return _SPACES.sub(" ", lower)
 
 
-def best_match(pattern: str, text: str) -> tuple[int, int]:
-    """``(distance, end)`` of the substring of ``text`` nearest to ``pattern``; the first of equals."""
+def matches(pattern: str, text: str, budget: int) -> Iterator[tuple[int, int]]:
+    """``(distance, end)`` of the substrings of ``text`` within ``budget`` edits of ``pattern``, without overlaps.
+
+    Of ends that lie within the budget of each other the nearest counts, and of
+    equally near ones the first.
+    """
     top, ones = 1 << (len(pattern) - 1), (1 << len(pattern)) - 1
     where: dict[str, int] = {}
     for i, c in enumerate(pattern):
         where[c] = where.get(c, 0) | 1 << i
-    plus, minus, score = ones, 0, len(pattern)
-    best = (score, 0)
-    for j, c in enumerate(text, 1):
-        equal = where.get(c, 0)
-        vertical = equal | minus
-        horizontal = (((equal & plus) + plus) ^ plus) | equal
-        up, down = minus | ones & ~(horizontal | plus), plus & horizontal
-        score += bool(up & top) - bool(down & top)
-        if score < best[0]:
-            best = (score, j)
-        up, down = up << 1 & ones, down << 1 & ones
-        plus, minus = down | ones & ~(vertical | up), up & vertical
-    return best
+    at = 0
+    while at < len(text):
+        plus, minus, score = ones, 0, len(pattern)
+        best, last = (budget + 1, 0), len(text)
+        for j in range(at, len(text)):
+            equal = where.get(text[j], 0)
+            vertical = equal | minus
+            horizontal = (((equal & plus) + plus) ^ plus) | equal
+            up, down = minus | ones & ~(horizontal | plus), plus & horizontal
+            score += bool(up & top) - bool(down & top)
+            if score < best[0]:
+                if best[0] > budget:
+                    last = j + budget
+                best = (score, j + 1)
+            if j >= last or not best[0]:
+                break
+            up, down = up << 1 & ones, down << 1 & ones
+            plus, minus = down | ones & ~(vertical | up), up & vertical
+        if best[0] > budget:
+            return
+        yield best
+        at = best[1]
+
+
+def _is_word(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit goes on beyond either end."""
+    return not (start and text[start - 1].isalnum() and text[start].isalnum()
+                or end < len(text) and text[end - 1].isalnum() and text[end].isalnum())
 
 
 class Matcher:
     """Finds a block of items, ``(item_id, text)``, in texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item_id, folded(text), len(text) // CHARS_PER_EDIT) for item_id, text in items]
+        folds = [(item_id, folded(text).strip()) for item_id, text in items]
+        self.items = [(item_id, text, len(text) // CHARS_PER_EDIT if len(text) >= SHORT_ITEM_CHARS else 0) for item_id, text in folds if text]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, edits) in enumerate(self.items):
             cuts = [i * len(text) // (edits + 1) for i in range(edits + 2)]
@@ -79,41 +102,55 @@ class Matcher:
 
     def passages(self, text: str) -> list[tuple[int, int, int, int]]:
         """``(item_id, start, end, distance)`` of the passages that lie within the edit budget."""
-        text, found, tried, passed = folded(text), [], set(), {}
+        if not self.items:
+            return []
+        text, found = folded(text), []
+        passed: dict[int, int] = {}  # where the last passage of a short item ends
+        areas: dict[int, list[tuple[int, int]]] = {}  # where a long item may be
         for last, (length, places) in self.pieces.iter(text):
             for k, offset in places:
+                item_id, item, edits = self.items[k]
                 at = last + 1 - length - offset
-                if last < passed.get(k, 0) or (k, at) in tried:
+                if not edits:
+                    if passed.get(k, 0) <= at and _is_word(text, at, last + 1):
+                        found.append((item_id, at, last + 1, 0))
+                        passed[k] = last + 1
                     continue
-                tried.add((k, at))
-                item_id, item, edits = self.items[k]
-                low = max(0, at - edits)
-                distance, end = best_match(item, text[low:at + len(item) + edits])
-                if distance <= edits:
+                # Where candidates of an item overlap, the text is compared once.
+                low, high, item_areas = max(0, at - edits), at + len(item) + edits, areas.setdefault(k, [])
+                while item_areas and item_areas[-1][1] >= low:
+                    before = item_areas.pop()
+                    low, high = min(low, before[0]), max(high, before[1])
+                item_areas.append((low, high))
+        for k, item_areas in areas.items():
+            item_id, item, edits = self.items[k]
+            for low, high in item_areas:
+                for distance, end in matches(item, text[low:high], edits):
                     end += low
-                    reversed_text = text[max(0, end - len(item) - edits):end][::-1]
-                    start = end - best_match(item[::-1], reversed_text)[1]
-                    passed[k] = end
+                    # The start that makes the passage as near as its end allows.
+                    start = end - min(matches(item[::-1], text[max(0, end - len(item) - edits):end][::-1], edits))[1]
                     found.append((item_id, start, end, distance))
         return found
 
 
-def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> list[list[tuple[int, str]]]:
-    """The items that can be searched for, in blocks of about ``block_chars`` characters."""
-    items = items.select("item_id", "text").where(F.length("text") >= MIN_ITEM_CHARS)
+def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS, least_chars: int = 1) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+    """The items of ``least_chars`` or more in blocks of about ``block_chars`` characters, and whether there are several."""
+    items = items.select("item_id", "text").where(F.length(F.regexp_replace("text", r"^\s+|\s+$", "")) >= least_chars)
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
     block = F.pmod(F.xxhash64("text", "item_id"), F.lit(max(1, blocks)))
-    return [[(r.item_id, r.text) for r in items.where(block == b).collect()] for b in range(blocks)]
+    for b in range(blocks):
+        yield [(r.item_id, r.text) for r in items.where(block == b).collect()], blocks > 1
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id, item_id, start_char, end_char, distance``: one row per passage found.
 
-    Documents and items with NULL text match nothing; items under
-    ``MIN_ITEM_CHARS`` characters are not searched for.  Repeated rows on either
-    side give repeated results.
+    Documents and items with NULL, empty or blank text match nothing.  Repeated rows
+    on either side give repeated results.  With several blocks, the passages of each
+    are written to the shared folder before the next is read.
     """
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, start_char int, end_char int, distance int"
+    item_type = pa.int64() if dict(items.dtypes)["item_id"] == "bigint" else pa.int32() if dict(items.dtypes)["item_id"] == "int" else pa.string()
 
     def search(block):
         def run(batches):
@@ -129,15 +166,17 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, block_chars: int
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    item_type = pa.int64() if dict(items.dtypes)["item_id"] == "bigint" else pa.int32() if dict(items.dtypes)["item_id"] == "int" else pa.string()
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in item_blocks(items, block_chars):
-        found = found.unionByName(search(block))
-    return found
+    spark, folder = docs.sparkSession, None
+    for block, several in item_blocks(items, block_chars):
+        if not several:
+            return search(block)
+        folder = folder or run_dir(spark, "benchmark-passages")
+        search(block).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The documents in which no benchmark item occurs, with all their columns."""
+    """The documents in which no benchmark item of ``SHORT_ITEM_CHARS`` or more occurs, with all their columns."""
     def clean(block):
         def run(batches):
             matcher = Matcher(block)
@@ -145,6 +184,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, block_chars: int = BLOC
                 yield batch.filter(pa.array([not matcher.passages(t) for t in texts(batch)], pa.bool_()))
         return run
 
-    for block in item_blocks(items, block_chars):
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "clean-documents")
+    for number, (block, several) in enumerate(item_blocks(items, block_chars, SHORT_ITEM_CHARS)):
         docs = docs.mapInArrow(clean(block), docs.schema)
+        if several:
+            docs.write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
     return docs
