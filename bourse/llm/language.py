@@ -23,9 +23,8 @@ from bourse.llm.batches import texts
 from bourse.operators.joins import bounded_broadcast
 
 UNKNOWN = "und"
-# About so many labelled documents of each language are learned from, or all if there are fewer; and how many make a language.
+# About so many labelled documents of each language are learned from, or all if there are fewer.
 SAMPLE_DOCS = 4000
-LEAST_DOCS = 5
 TRIGRAM_BITS = 16
 # Trigrams overlap, so a text's evidence counts at this share of its log likelihood.
 TEXT_WEIGHT = 0.2
@@ -51,10 +50,9 @@ def learn_text_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tup
     Rows without a label or an id are left out.
     """
     labelled = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang", "text")
-    docs = F.count(F.lit(1))
-    shares = labelled.groupBy("lang").agg((F.lit(sample_docs) / docs).alias("share"), docs.alias("docs")).where(F.col("docs") >= LEAST_DOCS)
+    shares = labelled.groupBy("lang").agg((F.lit(sample_docs) / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(bounded_broadcast(shares.select("lang", "share"), materialize=True), "lang").where(draw < F.col("share")).drop("share")
+    sample = labelled.join(bounded_broadcast(shares, materialize=True), "lang").where(draw < F.col("share")).drop("share")
 
     def count(batches):
         counts: dict[str, np.ndarray] = {}

@@ -54,11 +54,11 @@ def test_noise_goes_and_everything_else_stays(spark):
 
 def test_a_language_with_a_small_share_is_known(spark):
     rng = random.Random(4)
-    langs = ["xa", "yb"] * 1500 + ["zc"] * 6
+    langs = ["xa", "yb"] * 1500 + ["zc"]
     docs = spark.createDataFrame([(i, text(rng, lang, 20), lang, None) for i, lang in enumerate(langs)],
                                  "doc_id long, text string, lang string, source string")
     assert L.learn_text_model(docs, 50)[0] == ["xa", "yb", "zc", L.UNKNOWN]
-    assert L.drop_unknown_languages(docs, 50).where("lang = 'zc'").count() == 6
+    assert L.drop_unknown_languages(docs, 50).where("lang = 'zc'").count() == 1
 
 
 def test_page_records(spark):
