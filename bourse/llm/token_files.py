@@ -19,6 +19,7 @@ are numbered in that order.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from itertools import chain
@@ -31,19 +32,21 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bourse.llm import range_coder
-from bourse.llm.batches import list_column
+from bourse.llm.batches import list_column, small_batches, texts
 from bourse.llm.binary_files import read_binary, write_binary
 
 MAGIC = b"TIDS"
 # part, block, documents, ids, alphabet, bytes of the document table, bytes of the token ids, CRC-32
 HEADER = struct.Struct("<IIIQIIQI")
-BLOCK_IDS = 1 << 22
+BLOCK_IDS = 1 << 21
 BLOCKS_PER_FILE = 8
 END_ID = 0
 # How byte-level vocabularies write a blank.
 BLANK = "\u0120"
 # Distinct words, and ids of words, that a task keeps before it starts anew.
-MAX_WORDS, MAX_IDS = 300_000, 10_000_000
+MAX_WORDS, MAX_IDS = 150_000, 5_000_000
+# Bytes of text whose words are looked up together.
+RUN_BYTES = 1 << 20
 # Words that go through the tokenizer as one text.
 GROUP_WORDS = 2000
 
@@ -152,21 +155,21 @@ def write_token_files(docs: DataFrame, path: str, definition: str, block_ids: in
     empty; every document ends with ``END_ID``.  Repeated ids stay, by text.
     """
     def run(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core; more threads only take memory
         tokenizer, part, block = WordTokenizer(definition), TaskContext.get().partitionId(), 0
         doc_ids, sizes, held, total = [], [], [], 0
-        for batch in batches:
-            texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column("doc_id").to_pylist()
-            for start in range(0, len(texts), 1000):
-                ids, lengths = tokenizer.encode(texts[start:start + 1000])
-                ends = np.cumsum(lengths)
-                for key, a, b in zip(keys[start:start + 1000], ends - lengths, ends, strict=True):
-                    held += [ids[a:b], [END_ID]]
-                    doc_ids.append(key)
-                    sizes.append(b - a + 1)
-                    total += b - a + 1
-                    if total >= block_ids:
-                        yield _row(write_block(part, block, doc_ids, np.array(sizes), np.concatenate(held)))
-                        doc_ids, sizes, held, total, block = [], [], [], 0, block + 1
+        end = np.array([END_ID], np.int32)
+        for batch in small_batches(batches, ["text"], RUN_BYTES):
+            ids, lengths = tokenizer.encode(texts(batch))
+            ends = np.cumsum(lengths)
+            for key, a, b in zip(batch.column("doc_id").to_pylist(), ends - lengths, ends, strict=True):
+                held += [ids[a:b], end]
+                doc_ids.append(key)
+                sizes.append(b - a + 1)
+                total += b - a + 1
+                if total >= block_ids:
+                    yield _row(write_block(part, block, doc_ids, np.array(sizes), np.concatenate(held)))
+                    doc_ids, sizes, held, total, block = [], [], [], 0, block + 1
         if doc_ids:
             yield _row(write_block(part, block, doc_ids, np.array(sizes), np.concatenate(held)))
 
