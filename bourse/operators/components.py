@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from bourse.session import checkpoint_root
 
+SPREAD = 32
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` where ``component`` is the least node id of the node's component."""
@@ -28,7 +30,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                      .groupBy("a").agg(F.min("nl").alias("nl")))
         step = labels.join(neighbour, "a").select("a", F.col("label").alias("old"),
                                                   F.least("label", "nl").alias("label"))
-        jumped = step.join(step.select(F.col("a").alias("label"), F.col("label").alias("ll")), "label", "left")
+        # Many nodes may share a label, so its one row is copied to SPREAD tasks and they are dealt over these.
+        used = labels.select("label").distinct()
+        heads = labels.where("label < a").select(F.col("a").alias("label"), F.col("label").alias("ll")).join(used, "label", "left_semi")
+        heads = heads.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        jumped = step.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SPREAD)).cast("int")).join(heads, ["label", "salt"], "left")
         new = jumped.select("a", "old", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
         labels = new.select("a", "label")
         changed = not new.where(F.col("label") != F.col("old")).isEmpty()
