@@ -23,6 +23,8 @@ NO_VALUE = {"exchange": ("",), "name": ("",), "sector": ("", "N/A"), "industry":
 CUTOFF = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
 # Percentages of two reports differ if they are farther apart than this.
 SAME_PCT = 0.000001
+# Price rows that one task compares; each takes a few hundred bytes there.
+TASK_ROWS = 500_000
 
 
 def _given(column: str, name: str) -> Column:
@@ -67,9 +69,12 @@ def price_differences(history: DataFrame) -> DataFrame:
     """Per ticker, how the closes of the sources ``table`` and ``export`` agree by date.
 
     ``history`` holds the rows of both, tagged ``source``.  A date differs if no
-    close of one source equals any close of the other.
+    close of one source equals any close of the other.  The rows are dealt out by
+    ticker and date once, over as many tasks as their number asks for: few bytes
+    are shuffled for a row, so sizes of partitions do not tell what its groups take.
     """
-    rows = history.where(usable("ticker", "date", "close", doubles=("close",)) & (F.col("ticker") != ""))
+    rows = history.where(usable("ticker", "date", "close", doubles=("close",)) & (F.col("ticker") != "")) \
+        .select("ticker", "date", "close", "source").repartition(history.count() // TASK_ROWS + 1, "ticker", "date")
     stored, exported = (F.max(F.col("source") == name) for name in ("table", "export"))
     closes = rows.groupBy("ticker", "date", "close").agg(stored.alias("stored"), exported.alias("exported"))
     dates = closes.groupBy("ticker", "date").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,19 @@ def test_closes_are_compared_by_date_across_repeats(spark):
     assert got == [("A", 3, 4, 3, 2, days[1]), ("NA", 1, 0, 0, 0, None)]
 
 
+def test_more_prices_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "TASK_ROWS", 100)
+    # Made-up rows: 50 tickers on 20 days, the same in both sources.
+    history = spark.range(2000).select(
+        F.concat(F.lit("T"), F.col("id") % 50).alias("ticker"), F.date_add(F.lit("2016-01-01").cast("date"), (F.col("id") / 50 % 20).cast("int")).alias("date"),
+        F.lit(1.0).alias("close"), F.when(F.col("id") < 1000, "table").otherwise("export").alias("source"))
+    report = deliveries.price_differences(history)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # Rows are dealt out once, by ticker and date, and then once more by ticker when there is one row a day.
+    assert re.findall(r"hashpartitioning\(ticker#\d+, date#\d+, (\d+)\)", plan) == ["21"] and plan.count("Exchange hashpartitioning") == 2
+    assert {tuple(r)[1:] for r in report.collect()} == {(20, 20, 20, 0, None)} and report.count() == 50
+
+
 def test_sources_are_read_once_and_stored_whole(spark, sf001):
     quotes, lines = read_quotes(spark, sf001), spark.read.parquet(f"{sf001}/price_lines.parquet")
     report = deliveries.price_reconciliation_job(quotes, lines, "reconciled_prices")
