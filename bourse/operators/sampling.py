@@ -89,13 +89,13 @@ def round_half_even(x: float) -> int:
 
 
 def _keyed(df: DataFrame) -> DataFrame:
-    """The rows with two hashes over all columns, which tell different rows apart; copies have equal ones."""
+    """The rows with two hashes over all columns, 96 bits that tell different rows apart; copies have equal ones."""
     values = [x for c in df.columns for x in (F.isnull(c), F.col(c))]
-    return df.select("*", F.xxhash64(*values).alias("_key_1"), F.xxhash64(F.lit(1), *values).alias("_key_2"))
+    return df.select("*", F.xxhash64(*values).alias("_key_1"), F.hash(*values).alias("_key_2"))
 
 
 def _draws(counted: DataFrame, factors: list, seed: int) -> DataFrame:
-    """``_key_1, _key_2, _which, _times``: how often each distinct row is drawn at each factor, if at all.
+    """``_key_1, _key_2`` and ``_times_0``, ...: how often each distinct row is drawn at each factor, if at any.
 
     The draws of a factor are first split over buckets of rows and then, within
     each bucket, over its rows, both in proportion to the rows there.  That equals
@@ -113,11 +113,12 @@ def _draws(counted: DataFrame, factors: list, seed: int) -> DataFrame:
     def drawn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["_key_1", "_key_2"])
         number = int(rows["_bucket"].iloc[0])
-        parts = [rows[["_key_1", "_key_2"]].assign(_which=k, _times=np.random.default_rng([*s, number]).multinomial(
-            share[number], rows["_rows"] / sizes[number])) for k, (s, share) in enumerate(zip(seeds, shares))]
-        return pd.concat(parts).query("_times > 0")
+        times = {f"_times_{k}": np.random.default_rng([*s, number]).multinomial(share[number], rows["_rows"] / sizes[number])
+                 for k, (s, share) in enumerate(zip(seeds, shares))}
+        return rows[["_key_1", "_key_2"]].assign(**times)[sum(times.values()) > 0]
 
-    return counted.select("*", bucket).groupBy("_bucket").applyInPandas(drawn, "_key_1 long, _key_2 long, _which int, _times long")
+    schema = ", ".join(["_key_1 long", "_key_2 int", *(f"_times_{k} long" for k in range(len(factors)))])
+    return counted.select("*", bucket).groupBy("_bucket").applyInPandas(drawn, schema)
 
 
 def resamples(df: DataFrame, factors: list, seed: int = 42) -> DataFrame:
@@ -132,9 +133,11 @@ def resamples(df: DataFrame, factors: list, seed: int = 42) -> DataFrame:
     counted = _keyed(df).groupBy("_key_1", "_key_2").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
     draws = _draws(counted, factors, seed).checkpoint()
     row = F.first(F.struct(*df.columns)).alias("_row")
-    picked = _keyed(df).groupBy("_key_1", "_key_2").agg(row).join(draws, ["_key_1", "_key_2"])
+    times = [F.struct(F.lit(k).alias("_which"), F.col(f"_times_{k}").alias("_times")) for k in range(len(factors))]
+    picked = _keyed(df).groupBy("_key_1", "_key_2").agg(row).join(draws, ["_key_1", "_key_2"]) \
+        .select("_key_1", "_row", F.inline(F.array(*times))).where("_times > 0")
     picked = picked.withColumn("_part", F.explode(F.sequence(F.lit(0), F.expr(f"(_times - 1) div {PART_ROWS}"))))
-    if not draws.where(F.col("_times") > PART_ROWS).isEmpty():
+    if not draws.where(" OR ".join(f"_times_{k} > {PART_ROWS}" for k in range(len(factors)))).isEmpty():
         # A row that is drawn very often is written out by several tasks.
         picked = picked.repartition("_key_1", "_which", "_part")
     times = F.least(F.lit(PART_ROWS), F.col("_times") - F.col("_part") * PART_ROWS).cast("int")

@@ -172,10 +172,15 @@ def similar_companies_job(prices: DataFrame, listings: DataFrame, output_dir: st
 
 def resample_sizes_job(quotes: DataFrame, output_dir: str, factors=profile.RESAMPLE_FACTORS,
                        seed: int = 42) -> str:
-    """Write one exact-size resample per factor as CSV with a header, one folder per size label."""
+    """Write one exact-size resample per factor as CSV with a header, one folder per size label.
+
+    The files are compressed, since as plain text they take many times the room of the
+    prices; the rows of each are sorted so that like ones stand together.
+    """
     sized = profile.resample_sizes(quotes, factors, seed).select(*QUOTE_COLUMNS, "size_label")
-    sized.write.mode("overwrite").partitionBy("size_label") \
-         .option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(output_dir)
+    sized.sortWithinPartitions("size_label", "ticker", "date").write.mode("overwrite").partitionBy("size_label") \
+         .option("header", True).option("compression", "gzip") \
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(output_dir)
     return output_dir
 
 

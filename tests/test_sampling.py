@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from bourse.operators import sampling
 from bourse.operators.sampling import resample, round_half_even
-from bourse.plans import profile
+from bourse.plans import jobs, profile
 
 
 def _norm_row(r):
@@ -71,6 +72,24 @@ def test_several_resamples_scan_the_rows_twice(spark, sf0001):
     assert _rows(sizes.where("size_label = 1024").drop("size_label")) == _rows(resample(quotes, 0.5))
 
 
+def test_resample_files_are_much_smaller_than_their_text(spark, sf0001, scratch):
+    quotes = spark.read.parquet(f"{sf0001}/quotes.parquet")
+    path = jobs.resample_sizes_job(quotes, f"{scratch}/resamples")
+    files = [f for f in Path(path).glob("size_label=*/*") if ".csv" in f.name and not f.name.startswith(".")]
+    text = spark.read.text(path).agg(F.sum(F.length("value") + 1)).first()[0]
+    assert sum(f.stat().st_size for f in files) < text / 3
+    assert _rows(jobs.read_resamples(spark, path)) == _rows(profile.resample_sizes(quotes))
+
+
+def test_draws_of_all_factors_take_one_row_for_each_distinct_row(spark):
+    # Made-up rows, one of them ten times.
+    df = spark.createDataFrame([(i,) for i in range(90)] + [(0,)] * 9, "x int")
+    counted = sampling._keyed(df).groupBy("_key_1", "_key_2").agg(F.count(F.lit(1)).alias("_rows"))
+    draws = sampling._draws(counted, [0.5, 2, 4], 42).toPandas()
+    assert len(draws) <= 90 and not draws.duplicated(["_key_1", "_key_2"]).any()
+    assert draws[["_times_0", "_times_1", "_times_2"]].sum().tolist() == [50, 198, 396]
+
+
 def test_resample_draws_are_roughly_uniform(spark):
     df = spark.createDataFrame([(i,) for i in range(10)], "x int")
     counts = Counter(r.x for r in resample(df, 2000.0, seed=1).collect())
