@@ -29,7 +29,7 @@ class _Guesses:
     """For each context the id that followed it, with a confidence from 0 (none yet) to LEVELS - 1."""
 
     def __init__(self, contexts: int):
-        self.id, self.level = np.full(contexts, -1, np.int64), np.zeros(contexts, np.int64)
+        self.id, self.level = np.full(contexts, -1, np.int32), np.zeros(contexts, np.int8)
 
     def learn(self, context, guess, level, right, ids) -> None:
         kept = right | (level > 1)
@@ -40,8 +40,8 @@ class _Guesses:
 class _Model:
     def __init__(self, alphabet: int, stripes: int):
         self.alphabet = alphabet
-        self.frequency = np.ones(alphabet, np.int64)
-        self.below = np.arange(alphabet + 1)
+        self.frequency = np.ones(alphabet, np.int32)
+        self.below = np.arange(alphabet + 1, dtype=np.int32)
         self.one, self.two = _Guesses(alphabet), _Guesses(1 << PAIR_BITS)
         self.outcomes = np.tile(np.array([1, 1, 2]), (LEVELS * LEVELS, 1))
         self.last = self.before = np.zeros(stripes, np.int64)
@@ -50,30 +50,43 @@ class _Model:
         """Set the mixture for the next id of the first ``n`` stripes."""
         self.context_1 = self.last[:n]
         self.context_2 = (self.before[:n] * 40503 ^ self.last[:n] * 9973) & ((1 << PAIR_BITS) - 1)
-        self.guess_1, self.level_1 = self.one.id[self.context_1], self.one.level[self.context_1]
-        self.guess_2, self.level_2 = self.two.id[self.context_2], self.two.level[self.context_2]
-        total = self.below[-1]
-        odds = np.minimum(total * self.outcomes[:, :2] // self.outcomes[:, 2:], total * MOST_ODDS)
-        self.levels = self.level_2 * LEVELS + self.level_1
-        self.weight_2 = np.where(self.level_2 > 0, odds[self.levels, 0], 0)
-        self.weight_1 = np.where(self.level_1 > 0, odds[self.levels, 1], 0)
+        self.guess_1, self.level_1 = self.one.id.take(self.context_1), self.one.level.take(self.context_1)
+        self.guess_2, self.level_2 = self.two.id.take(self.context_2), self.two.level.take(self.context_2)
+        total = int(self.below[-1])
+        odds = np.minimum(total * self.outcomes[:, :2] // self.outcomes[:, 2:], total * MOST_ODDS).astype(np.int32)
+        odds[:LEVELS, 0] = odds[::LEVELS, 1] = 0  # without a guess there is none to weigh
+        self.levels = self.level_2.astype(np.int64) * LEVELS + self.level_1
+        self.weight_2, self.weight_1 = odds[:, 0].take(self.levels), odds[:, 1].take(self.levels)
         self.total = total + self.weight_1 + self.weight_2
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the ids' shares of ``total``."""
-        start = self.below[ids] + self.weight_1 * (self.guess_1 < ids) + self.weight_2 * (self.guess_2 < ids)
-        size = self.frequency[ids] + self.weight_1 * (self.guess_1 == ids) + self.weight_2 * (self.guess_2 == ids)
+        start = self.below.take(ids) + self.weight_1 * (self.guess_1 < ids) + self.weight_2 * (self.guess_2 < ids)
+        size = self.frequency.take(ids) + self.weight_1 * (self.guess_1 == ids) + self.weight_2 * (self.guess_2 == ids)
         return start, size
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The ids whose shares hold the values."""
-        left, guessed = value.copy(), []
+        left, guessed = value, []
         for guess, weight in ((self.guess_1, self.weight_1), (self.guess_2, self.weight_2)):
             start, size = self.interval(np.maximum(guess, 0))
-            guessed.append((weight > 0) & (value >= start) & (value < start + size))
-            left -= weight * (value >= start + size)
-        ids = np.searchsorted(self.below, np.clip(left, 0, self.below[-1] - 1), "right") - 1
-        return np.where(guessed[1], self.guess_2, np.where(guessed[0], self.guess_1, ids))
+            after = value >= start + size
+            guessed.append((weight > 0) & (value >= start) & ~after)
+            left = left - weight * after
+        ids = np.where(guessed[1], self.guess_2, self.guess_1).astype(np.int64)
+        rest = np.flatnonzero(~(guessed[0] | guessed[1]))
+        ids[rest] = self._search(left[rest])
+        return ids
+
+    def _search(self, value: np.ndarray) -> np.ndarray:
+        """The last id below whose share no more than the value lies: a binary search of all values at once."""
+        bits = self.alphabet.bit_length()
+        below = np.full(1 << bits, np.iinfo(np.int32).max, np.int32)
+        below[:self.alphabet] = self.below[:-1]
+        found = np.zeros(len(value), np.int64)
+        for bit in reversed(range(bits)):
+            found += (below.take(found + (1 << bit)) <= value).astype(np.int64) << bit
+        return found
 
     def learn(self, ids: np.ndarray) -> None:
         right_2, right_1 = self.guess_2 == ids, self.guess_1 == ids
@@ -81,7 +94,7 @@ class _Model:
         self.outcomes += np.bincount(self.levels * 3 + outcome, minlength=3 * len(self.outcomes)).reshape(-1, 3)
         self.one.learn(self.context_1, self.guess_1, self.level_1, right_1, ids)
         self.two.learn(self.context_2, self.guess_2, self.level_2, right_2, ids)
-        self.frequency += GAIN * np.bincount(ids, minlength=self.alphabet)
+        self.frequency += (GAIN * np.bincount(ids, minlength=self.alphabet)).astype(np.int32)
         np.cumsum(self.frequency, out=self.below[1:])
         if self.below[-1] > MOST_FREQUENCY:
             self.frequency = (self.frequency + 1) >> 1
@@ -118,24 +131,30 @@ def _shape(n: int) -> tuple[int, int]:
     return stripes, -(-n // stripes)
 
 
-def _grid(n: int) -> tuple[np.ndarray, int]:
-    """Where each stripe begins; longer stripes come first."""
-    stripes, length = _shape(n)
-    sizes = np.full(stripes, n // stripes)
-    sizes[:n % stripes] += 1
-    return np.cumsum(sizes) - sizes, length
+def _to_steps(ids: np.ndarray) -> np.ndarray:
+    """A row for each step, with the ids of all stripes; longer stripes come first, and shorter ones end in a 0."""
+    stripes, length = _shape(len(ids))
+    longer = len(ids) % stripes or stripes
+    steps = np.zeros((length, stripes), np.int64)
+    steps[:, :longer] = ids[:longer * length].reshape(longer, length).T
+    steps[:length - 1, longer:] = ids[longer * length:].reshape(stripes - longer, length - 1).T
+    return steps
+
+
+def _from_steps(steps: np.ndarray, longer: int) -> np.ndarray:
+    return np.concatenate([steps[:, :longer].T.ravel(), steps[:-1, longer:].T.ravel()])
 
 
 def encode(ids: np.ndarray, alphabet: int) -> bytes:
     """The ids, all below ``alphabet``, as bytes that :func:`decode` reads."""
     if not len(ids):
         return b""
-    begins, length = _grid(len(ids))
-    stripes, full = len(begins), len(ids) % len(begins) or len(begins)
+    stripes, length = _shape(len(ids))
+    full = len(ids) % stripes or stripes
     model, interval, written = _Model(alphabet, stripes), _Interval(stripes), []
-    for step in range(length):
+    for step, now in enumerate(_to_steps(ids)):
         n = stripes if step < length - 1 else full
-        now = ids[begins[:n] + step].astype(np.int64)
+        now = now[:n]
         model.predict(n)
         settled = interval.narrow(*model.interval(now), model.total)
         written.append((settled, interval.shift(settled)))
@@ -149,11 +168,11 @@ def encode(ids: np.ndarray, alphabet: int) -> bytes:
 
 def decode(content: bytes, n: int, alphabet: int) -> np.ndarray:
     """The ``n`` ids that were encoded."""
-    ids = np.empty(n, np.int64)
     if not n:
-        return ids
-    begins, length = _grid(n)
-    stripes, full = len(begins), n % len(begins) or len(begins)
+        return np.empty(0, np.int32)
+    stripes, length = _shape(n)
+    full = n % stripes or stripes
+    steps = np.zeros((length, stripes), np.int32)
     sizes = np.frombuffer(content, "<u4", stripes).astype(np.int64)
     words = np.append(np.frombuffer(content, "<u4", offset=4 * stripes), 0).astype(np.uint64)
     ends, at = np.cumsum(sizes), np.cumsum(sizes) - sizes
@@ -171,11 +190,11 @@ def decode(content: bytes, n: int, alphabet: int) -> np.ndarray:
         now = stripes if step < length - 1 else full
         model.predict(now)
         unit = interval.size[:now] // model.total.astype(np.uint64)
-        value = np.minimum(((code[:now] - interval.low[:now]) // unit).astype(np.int64), model.total - 1)
+        value = np.minimum(((code[:now] - interval.low[:now]) // unit).astype(np.int64), model.total - 1).astype(np.int32)
         found = model.find(value)
         settled = interval.narrow(*model.interval(found), model.total)
         interval.shift(settled)
         code[settled] = code[settled] << WORD | following(settled)
-        ids[begins[:now] + step] = found
+        steps[step, :now] = found
         model.learn(found)
-    return ids
+    return _from_steps(steps, full)

@@ -39,6 +39,27 @@ def test_words_give_the_ids_of_the_whole_text(definition):
         assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_pieces_are_cut_where_the_tokenizer_cuts(definition, monkeypatch):
+    rng = random.Random(4)
+    plain, tokenizer = Tokenizer.from_str(definition), token_files.WordTokenizer(definition)
+    monkeypatch.setattr(token_files, "MAX_PIECES", 3000)
+    parts = [*" \n\t\r'.,-(5", "  ", "\n\n", "'s", "'re", "Word", "été", "слово", "2×3÷4", "\u00a0", "\u3000", "e\u0301", "½", "梦", "\x0b", "\x85", "<|endoftext|>"]
+    for _ in range(8):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(1500)]
+        ids, sizes = tokenizer.encode(texts)
+        cuts = np.cumsum(sizes)
+        for text, a, b in zip(texts, cuts - sizes, cuts, strict=True):
+            assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_known_words_are_not_tokenised_again(definition):
+    tokenizer = token_files.WordTokenizer(definition)
+    tokenizer.encode(["So a word, and another; so on."])
+    tokenizer.tokenizer = tokenizer.plain = None
+    ids, _ = tokenizer.encode(["So another, a word; and so on, and on."])
+    assert ids.tolist() == Tokenizer.from_str(definition).encode("So another, a word; and so on, and on.").ids
+
+
 def test_files_come_back_in_order(spark, definition, scratch):
     rng = random.Random(3)
     rows = [(i * 3, " ".join(rng.choices(["one", "two", "Three", "\n"], k=rng.randint(0, 90)))) for i in range(400)]
