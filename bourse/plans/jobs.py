data_profile_job: take the 5-row test subset from the 500,000-row one

Symptom: data_profile_job read the price table 19 times, 7 of them only to find the two test subsets.
Evidence: Over 4,240,358 price rows it read 80,601,402 rows. The search for the first 5 rows scanned the whole table again, although they are among the first 500,000.
Fix: The first 500,000 rows are stored once, written, and searched for the first 5. The column profile still reads each column by itself.
Effect: at 1 GB of input CPU 645 -> 500 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2522 -> 2106 s, shuffle 5.12 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 33.44 -> 23.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 722 -> 662 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.83 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse.plans import pairs, profile, sector_report, ticker_summary as ts
+from bourse.session import checkpoint_root
 from bourse.sources import catalog, files
 from bourse.sources.listing_text import last_listing_per_ticker, read_listing_files
 from bourse.sources.price_text import read_price_files
@@ -191,10 +192,15 @@ def read_resamples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_profile_job(quotes: DataFrame, listings: DataFrame, output_dir: str) -> DataFrame:
-    """Profile both tables; write the clean listing file and the 500,000- and 5-row test subsets."""
+    """Profile both tables; write the clean listing file and the 500,000- and 5-row test subsets.
+
+    The first 5 prices are among the first 500,000, so only those are searched for them.
+    """
     files.write_csv(sector_report.clean_listings(listings), f"{output_dir}/clean_listings")
-    for n in (500_000, 5):
-        files.write_csv(profile.head_rows(quotes, n), f"{output_dir}/quotes_head_{n}")
+    checkpoint_root(quotes.sparkSession)
+    subset = profile.head_rows(quotes, 500_000).checkpoint()
+    files.write_csv(subset, f"{output_dir}/quotes_head_500000")
+    files.write_csv(profile.head_rows(subset, 5), f"{output_dir}/quotes_head_5")
     return profile.data_profile(quotes, listings)
 
 
