@@ -72,6 +72,20 @@ def test_later_deliveries_replace_earlier_ones(spark):
     assert [(r.ticker, r.close) for r in history.daily_closes(quotes).collect()] == [("A", 3.0)]
 
 
+def test_deliveries_of_odd_rows(spark):
+    day, nan = dt.datetime(2015, 1, 2), float("nan")
+    rows = [(None, START, 1.0, day), (None, START, 2.0, None), ("A", None, 3.0, day), ("A", None, 3.0, day), ("B", START, 4.0, None),
+            ("B", START, None, None), ("C", START, 5.0, day), ("C", START, nan, day), ("D", START, 6.0, day), ("D", START, None, day)]
+    quotes = spark.createDataFrame(rows, "ticker string, date date, close double, received_at timestamp")
+    got = {(r.ticker, r.date, r.close) for r in history.daily_closes(quotes).collect()}
+    assert got == {(None, START, 1.0), ("A", None, 3.0), ("B", START, 4.0), ("D", START, 6.0)}
+
+
+def test_earlier_deliveries_are_dropped_before_the_shuffle(spark, sf001):
+    plan = history.daily_closes(Q.read_quotes(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan.split("Exchange")[1]
+
+
 def test_index_ignores_copies_and_the_scale_of_a_ticker(spark):
     rng = random.Random(2)
     quotes = made_up_quotes(spark, {t: [rng.uniform(5, 50) for _ in range(30)] for t in ("A", "B", "C", "NA")})
